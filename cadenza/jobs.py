@@ -399,3 +399,17 @@ def top_tracks_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def artist_catalogue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.artist_catalogue_summary(_gold(spark, source_dir))
+
+
+# Models ------------------------------------------------------------------------------
+
+def popularity_linear_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadenza.plans import models
+
+    return models.popularity_linear_model(_gold(spark, source_dir))
+
+
+def genre_audio_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadenza.plans import models
+
+    return models.genre_audio_classifier(_gold(spark, source_dir))

@@ -50,14 +50,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_back(df_spark, path: str, schema=schemas.RAW_TRACKS):
-    """Read a CSV written by :func:`write_csv` with ``schema``."""
+# A private-use character no catalogue field holds. Reading with it as the NULL
+# marker leaves Spark's parser to map only the unquoted empty field to NULL,
+# so a quoted empty field reads back as ''.
+_READ_NULL_MARKER = "\ue000"
+
+
+def read_csv_back(spark, path: str, schema=schemas.RAW_TRACKS):
+    """Read a CSV written by :func:`write_csv` with ``schema``: NULL and '' both survive."""
     return (
-        df_spark.read.schema(schema)
+        spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
+        .option("nullValue", _READ_NULL_MARKER)
         .option("emptyValue", "")
         .csv(path)
     )
