@@ -26,6 +26,20 @@ from cadenza.workspace import checkpoint_root, is_complete, source_fingerprint
 log = logging.getLogger(__name__)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the session has cores.
+
+    A small file stored as one row group is read by one task, which would
+    leave every core but one idle until the first shuffle. Inputs with at
+    least as many splits as cores (any large input) are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class MissingLayerError(RuntimeError):
     """A step was started before the layer it reads was stored."""
 
@@ -145,18 +159,16 @@ class Warehouse:
     # Steps -----------------------------------------------------------------
     def ingest_bronze(self) -> int:
         """Land every raw line as bronze, replacing any earlier bronze; return its row count."""
-        raw = read_raw_tracks(self.spark, self.raw_tracks)
+        raw = spread_small_input(read_raw_tracks(self.spark, self.raw_tracks))
         write_parquet(bronze_plan.to_bronze(raw), self.bronze_path, partition_by=["decade"])
         n = self.read_bronze().count()
         log.info("bronze: %d rows at %s", n, self.bronze_path)
         return n
 
-    def build_silver(self) -> int:
+    def build_silver(self) -> None:
         """Silver tracks from stored bronze."""
         write_parquet(silver_plan.clean_tracks(self.read_bronze()), self.silver_path)
-        n = self.read_silver().count()
-        log.info("silver: %d tracks", n)
-        return n
+        log.info("silver stored at %s", self.silver_path)
 
     def build_matched(self):
         """Matched tracks from stored silver and the (optional) origins file.
@@ -179,7 +191,7 @@ class Warehouse:
             quality.check_silver_gate(row)
         return row
 
-    def build_gold(self) -> dict[str, int]:
+    def build_gold(self) -> None:
         """Build and store the six gold tables from stored matched tracks.
 
         Dimensions are stored first and the facts join the stored dimensions,
@@ -199,16 +211,12 @@ class Warehouse:
         )
         write_parquet(gold_plan.fact_track_popularity(matched, self.snapshot_date),
                       self.gold_path("fact_track_popularity"))
-        return self.publish()
+        self.publish()
 
-    def publish(self) -> dict[str, int]:
-        """Register the stored gold tables as views by name; return their row counts."""
-        counts = {}
+    def publish(self) -> None:
+        """Register the stored gold tables as temporary views under their own names."""
         for table in schemas.GOLD_TABLES:
-            df = self.read_gold(table)
-            df.createOrReplaceTempView(table)
-            counts[table] = df.count()
-        return counts
+            self.read_gold(table).createOrReplaceTempView(table)
 
     def write_load_report(self, enforce: bool = True):
         """Store the gold load report, then apply its gate."""
