@@ -116,6 +116,19 @@ def origin_coverage(matched: DataFrame) -> DataFrame:
     )
 
 
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each named table, in the given order."""
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose non-NULL ``key`` has no dimension row."""
     keys = fact.where(F.col(key).isNotNull()).select(key)

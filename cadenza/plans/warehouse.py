@@ -12,7 +12,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.plans import bronze as bronze_plan
@@ -48,8 +47,10 @@ class MissingLayerError(RuntimeError):
 class Warehouse:
     """Paths and steps of one catalogue run.
 
-    ``raw_tracks`` is the landed track lines (Parquet, or a headed CSV);
-    ``origins`` the optional artist-origin lookup (JSON Lines or Parquet).
+    ``raw_tracks`` is the landed track lines (Parquet, or headed CSV with
+    ``raw_format='csv'`` or a ``.csv`` path); ``origins`` the optional
+    artist-origin lookup (JSON Lines or Parquet); ``snapshot_date`` the load
+    date of the popularity fact (default: today).
     """
 
     spark: SparkSession
@@ -57,6 +58,7 @@ class Warehouse:
     raw_tracks: str
     origins: str | None = None
     snapshot_date: object = None
+    raw_format: str | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Warehouse":
@@ -159,7 +161,7 @@ class Warehouse:
     # Steps -----------------------------------------------------------------
     def ingest_bronze(self) -> int:
         """Land every raw line as bronze, replacing any earlier bronze; return its row count."""
-        raw = spread_small_input(read_raw_tracks(self.spark, self.raw_tracks))
+        raw = spread_small_input(read_raw_tracks(self.spark, self.raw_tracks, self.raw_format))
         write_parquet(bronze_plan.to_bronze(raw), self.bronze_path, partition_by=["decade"])
         n = self.read_bronze().count()
         log.info("bronze: %d rows at %s", n, self.bronze_path)
@@ -229,12 +231,4 @@ class Warehouse:
 
     def gold_counts(self) -> DataFrame:
         """(table_name, row_count) of the stored gold tables."""
-        parts = [
-            self.read_gold(t).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-            .select(F.lit(t).alias("table_name"), "row_count")
-            for t in schemas.GOLD_TABLES
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return quality.table_counts(self.read_gold_tables())

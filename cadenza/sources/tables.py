@@ -41,9 +41,12 @@ def read_raw_tracks_csv(spark: SparkSession, path: str, multiline: bool = True)
     )
 
 
-def read_raw_tracks(spark: SparkSession, path: str) -> DataFrame:
-    """Raw catalogue lines from Parquet (or a ``.csv`` path); a missing input is an error."""
-    if _format_of(path) == "csv":
+def read_raw_tracks(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Raw catalogue lines from Parquet or headed CSV; a missing input is an error.
+
+    ``fmt`` is 'parquet' or 'csv'; by default a path ending in ``.csv`` is CSV.
+    """
+    if (fmt or _format_of(path)) == "csv":
         return read_raw_tracks_csv(spark, path)
     return spark.read.schema(schemas.RAW_TRACKS).parquet(path)
 
