@@ -51,6 +51,22 @@ def strip_accents(col: Column) -> Column:
     return F.regexp_replace(F.translate(col, sources, targets), COMBINING_MARK, "")
 
 
+@lru_cache(maxsize=1)
+def key_folding_map() -> tuple[str, str]:
+    """The accent folding map with every target lower-cased, plus A-Z to a-z.
+
+    One ``translate`` with this map, then deleting combining marks, gives the
+    same key as stripping accents and then lower-casing: only ASCII letters
+    and digits survive into a key, and the only characters outside ASCII
+    whose lower case is ASCII (the Kelvin sign, capital I with dot) are
+    already folded by decomposition. It also avoids Spark's full Unicode
+    case mapping, which is slow to start on every executor.
+    """
+    sources, targets = accent_folding_map()
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return sources + upper, targets.lower() + upper.lower()
+
+
 def name_key(col: Column) -> Column:
     """Normalised join key of a name.
 
@@ -59,7 +75,8 @@ def name_key(col: Column) -> Column:
     no Latin letter or digit gives ``''``; NULL stays NULL. The key of a key
     is itself.
     """
-    folded = F.lower(strip_accents(col))
+    sources, targets = key_folding_map()
+    folded = F.regexp_replace(F.translate(col, sources, targets), COMBINING_MARK, "")
     unbracketed = F.regexp_replace(folded, BRACKET_SPAN, " ")
     return F.trim(F.regexp_replace(unbracketed, NON_ALNUM_RUN, " "))
 

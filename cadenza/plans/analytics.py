@@ -94,19 +94,39 @@ def catalogue_overview(gold: Gold) -> DataFrame:
 
 # Q1: features and popularity -------------------------------------------------
 
+def _stack_pairs(df: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """One row per input row and (label_a, label_b, x, y) pair: keys, feature_a, feature_b, x, y.
+
+    Reshaping before aggregating keeps the aggregate to a handful of buffers
+    per group, so it stays in generated code with map-side partial results,
+    however many feature pairs are asked for.
+    """
+    cells = [F.struct(F.lit(la).alias("feature_a"), F.lit(lb).alias("feature_b"),
+                      F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+             for la, lb, x, y in pairs]
+    return df.select(*keys, F.inline(F.array(*cells)))
+
+
+def _pair_stats(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    x, y = F.col("x"), F.col("y")
+    return stacked.groupBy(*keys, "feature_a", "feature_b").agg(
+        pair_count(x, y).cast("long").alias("pairs"),
+        pearson(x, y).alias("correlation"),
+    )
+
+
 def feature_popularity_correlations(gold: Gold, features: Sequence[str] = schemas.FEATURES) -> DataFrame:
     """Pearson correlation of each feature with popularity, NULLs dropped pair by pair.
 
     Features whose correlation is undefined (under two pairs, or no variance)
-    are omitted. One aggregation pass covers all features.
+    are omitted.
     """
     for f in features:
         _check_feature(f)
-    pairs = with_popularity(gold, *features)
-    y = F.col("spotify_popularity").cast("double")
-    wide = pairs.agg(*[pearson(F.col(f), y).alias(f) for f in features])
-    return (wide.unpivot([], list(features), "feature", "correlation")
-            .where(F.col("correlation").isNotNull()))
+    rows = with_popularity(gold, *features)
+    stacked = _stack_pairs(rows, [], [(f, "", f, "spotify_popularity") for f in features])
+    return (_pair_stats(stacked, []).where(F.col("correlation").isNotNull())
+            .select(F.col("feature_a").alias("feature"), "correlation"))
 
 
 def track_popularity_pairs(gold: Gold, feature: str = "danceability") -> DataFrame:
@@ -127,16 +147,9 @@ def popularity_scatter_sample(gold: Gold, feature: str = "danceability", n: int
 
 def feature_correlation_matrix(gold: Gold, features: Sequence[str] = schemas.FEATURES) -> DataFrame:
     """Pearson correlation and pair count for every feature pair (a before b)."""
-    fact = gold["fact_track"]
-    cells = []
-    for i, a in enumerate(features):
-        for b in features[i + 1:]:
-            cells.append(F.struct(
-                F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                pair_count(F.col(a), F.col(b)).cast("long").alias("pairs"),
-                pearson(F.col(a), F.col(b)).alias("correlation"),
-            ))
-    return fact.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    pairs = [(a, b, a, b) for i, a in enumerate(features) for b in features[i + 1:]]
+    stacked = _stack_pairs(gold["fact_track"], [], pairs)
+    return _pair_stats(stacked, []).select("feature_a", "feature_b", "pairs", "correlation")
 
 
 def popularity_band_profile(gold: Gold) -> DataFrame:
@@ -311,34 +324,26 @@ def _top_genres(gold: Gold, top: int, fact: DataFrame | None = None) -> DataFram
 def genre_feature_dispersion(gold: Gold, top: int = 15) -> DataFrame:
     """Per top genre and feature: non-NULL count, mean and sample standard deviation."""
     fact = gold["fact_track"].where(F.col("genre_sk").isNotNull())
-    stats = fact.groupBy("genre_sk").agg(*[
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.count(f).cast("long").alias("n"),
-            F.avg(f).alias("mean"),
-            F.stddev_samp(f).alias("stddev"),
-        ).alias(f) for f in schemas.FEATURES
-    ])
+    stacked = fact.select("genre_sk", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in schemas.FEATURES])))
+    stats = stacked.groupBy("genre_sk", "feature").agg(
+        F.count("v").cast("long").alias("n"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+    )
     chosen = _top_genres(gold, top)
-    return (stats.join(chosen, "genre_sk")
-            .select("genre_name", F.inline(F.array(*schemas.FEATURES))))
+    return stats.join(chosen, "genre_sk").select("genre_name", "feature", "n", "mean", "stddev")
 
 
 def feature_correlations_by_genre(gold: Gold, top: int = 15) -> DataFrame:
     """Feature-popularity correlations within each of the ``top`` genres; undefined ones omitted."""
-    pairs = with_popularity(gold, "genre_sk", *schemas.FEATURES).where(F.col("genre_sk").isNotNull())
-    y = F.col("spotify_popularity").cast("double")
-    stats = pairs.groupBy("genre_sk").agg(*[
-        F.struct(
-            F.lit(f).alias("feature"),
-            pair_count(F.col(f), y).cast("long").alias("pairs"),
-            pearson(F.col(f), y).alias("correlation"),
-        ).alias(f) for f in schemas.FEATURES
-    ])
-    chosen = _top_genres(gold, top, pairs)
+    rows = with_popularity(gold, "genre_sk", *schemas.FEATURES).where(F.col("genre_sk").isNotNull())
+    stacked = _stack_pairs(rows, ["genre_sk"], [(f, "", f, "spotify_popularity") for f in schemas.FEATURES])
+    stats = _pair_stats(stacked, ["genre_sk"])
+    chosen = _top_genres(gold, top, rows)
     return (stats.join(chosen, "genre_sk")
-            .select("genre_name", F.inline(F.array(*schemas.FEATURES)))
-            .where(F.col("correlation").isNotNull()))
+            .where(F.col("correlation").isNotNull())
+            .select("genre_name", F.col("feature_a").alias("feature"), "pairs", "correlation"))
 
 
 def yearly_genre_share(gold: Gold, top: int = 15) -> DataFrame:

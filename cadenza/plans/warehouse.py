@@ -8,7 +8,9 @@ restarted alone after a stop, and every rerun replaces its layer whole.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,15 @@ from cadenza.workspace import checkpoint_root, is_complete, source_fingerprint
 
 log = logging.getLogger(__name__)
 
+# Both facts are bucketed on this key with the same bucket count, so joining
+# them (as most popularity questions do) needs no shuffle of either side.
+FACT_KEY = "track_sk"
+BUCKETED_FACTS = ("fact_track", "fact_track_popularity")
+# Aim for about this many fact rows per bucket, between the session's core
+# count and an upper bound on the number of buckets.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 16_384
+
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input read as fewer splits than the session has cores.
@@ -122,8 +133,50 @@ class Warehouse:
         path = self.gold_path(table)
         if not self._stored(path):
             raise MissingLayerError(f"no stored gold table {table} at {path}")
+        if table in BUCKETED_FACTS:
+            return self._bucketed_fact(table)
         return self.spark.read.parquet(path)
 
+    # Bucketed facts -------------------------------------------------------
+    @property
+    def catalog_database(self) -> str:
+        """The catalogue database holding this warehouse's bucketed fact tables."""
+        return "cadenza_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+
+    def _ensure_database(self) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.catalog_database} LOCATION '{self.path('catalog')}'"
+        )
+
+    def fact_buckets(self, rows: int) -> int:
+        """Bucket count for facts of ``rows`` rows."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(cores, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+
+    def _write_bucketed_fact(self, df: DataFrame, table: str, buckets: int) -> None:
+        """Replace a fact as a table bucketed and sorted on track_sk, one file per bucket."""
+        self._ensure_database()
+        (df.repartition(buckets, FACT_KEY).write.mode("overwrite")
+           .bucketBy(buckets, FACT_KEY).sortBy(FACT_KEY)
+           .option("path", self.gold_path(table))
+           .saveAsTable(f"{self.catalog_database}.{table}"))
+
+    def _bucketed_fact(self, table: str) -> DataFrame:
+        """A stored fact as its bucketed table, declared over its files if this session lacks it."""
+        name = f"{self.catalog_database}.{table}"
+        if not self.spark.catalog.tableExists(name):
+            path = self.gold_path(table)
+            buckets = self.spark.read.json(self.path("gold", "_fact_layout")).first()["buckets"]
+            schema = self.spark.read.parquet(path).schema
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self._ensure_database()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                f"CLUSTERED BY ({FACT_KEY}) SORTED BY ({FACT_KEY}) INTO {buckets} BUCKETS "
+                f"LOCATION '{path}'"
+            )
+        return self.spark.table(name)
+
     def read_gold_tables(self) -> dict[str, DataFrame]:
         return {t: self.read_gold(t) for t in schemas.GOLD_TABLES}
 
@@ -197,22 +250,27 @@ class Warehouse:
         """Build and store the six gold tables from stored matched tracks.
 
         Dimensions are stored first and the facts join the stored dimensions,
-        so each table is read from disk with exact size statistics. Each table
-        is also published as a temporary view under its own name.
+        so each table is read from disk with exact size statistics. Both facts
+        are bucketed on track_sk with one bucket count, so their join needs no
+        shuffle. Each table is also published as a temporary view under its
+        own name.
         """
         matched = self.read_matched()
+        buckets = self.fact_buckets(matched.count())
+        self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
+            "overwrite").json(self.path("gold", "_fact_layout"))
         write_parquet(gold_plan.dim_genre(matched), self.gold_path("dim_genre"))
         write_parquet(gold_plan.dim_time(matched), self.gold_path("dim_time"))
         write_parquet(gold_plan.dim_region(matched), self.gold_path("dim_region"))
         write_parquet(gold_plan.dim_artist(matched, self.read_gold("dim_region")),
                       self.gold_path("dim_artist"))
-        write_parquet(
+        self._write_bucketed_fact(
             gold_plan.fact_track(matched, self.read_gold("dim_artist"),
                                  self.read_gold("dim_genre"), self.read_gold("dim_time")),
-            self.gold_path("fact_track"),
+            "fact_track", buckets,
         )
-        write_parquet(gold_plan.fact_track_popularity(matched, self.snapshot_date),
-                      self.gold_path("fact_track_popularity"))
+        self._write_bucketed_fact(gold_plan.fact_track_popularity(matched, self.snapshot_date),
+                                  "fact_track_popularity", buckets)
         self.publish()
 
     def publish(self) -> None:

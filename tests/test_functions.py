@@ -67,3 +67,17 @@ def test_lenient_numbers(spark, text, dbl, integer):
 def test_decade(spark):
     df = spark.createDataFrame([(1999,), (2000,), (0,), (-5,), (None,)], "y int")
     assert [r[0] for r in df.select(decade_of("y")).collect()] == [1990, 2000, 0, -10, None]
+
+
+def test_key_folding_equals_strip_then_lower_for_every_character(spark):
+    from cadenza.functions.text import BRACKET_SPAN, NON_ALNUM_RUN, strip_accents
+
+    def reference(c):
+        lowered = F.lower(strip_accents(c))
+        return F.trim(F.regexp_replace(F.regexp_replace(lowered, BRACKET_SPAN, " "), NON_ALNUM_RUN, " "))
+
+    chars = [chr(cp) for cp in range(0x10000) if not 0xD800 <= cp <= 0xDFFF]
+    rows = [(f"a{ch}b ({ch}) {ch}",) for ch in chars]
+    df = spark.createDataFrame(rows, "name string")
+    differing = df.where(~artist_key("name").eqNullSafe(reference(F.col("name"))))
+    assert differing.count() == 0

@@ -174,3 +174,20 @@ def test_request_batches(spark):
     assert [r["n_ids"] for r in rows] == [40, 40, 1]
     assert rows[0]["ids"].split(",") == [f"id{i:03d}" for i in range(40)]
     assert rows[2]["ids"] == "id080"
+
+
+def test_facts_join_without_a_shuffle_after_redeclaring(spark, scratch):
+    lines = [{"track_id": f"t{i}", "genre": f"g{i % 3}"} for i in range(50)]
+    wh = warehouse(spark, scratch, lines, origins=None)
+    gold = wh.gold_tables()
+    before = sorted(map(tuple, analytics.with_popularity(gold, "danceability").collect()))
+    spark.sql(f"DROP TABLE {wh.catalog_database}.fact_track")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = analytics.with_popularity(wh.read_gold_tables(), "danceability")
+        after = sorted(map(tuple, joined.collect()))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert before == after
+    assert "ShuffleQueryStage" not in plan and "Bucketed: true" in plan
