@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # them (as most popularity questions do) needs no shuffle of either side.
 FACT_KEY = "track_sk"
 BUCKETED_FACTS = ("fact_track", "fact_track_popularity")
+# Version of the stored layout; bumped whenever stored layers change shape, so
+# layers written by an older version are never read as current ones.
+LAYOUT_VERSION = "v2"
 # Aim for about this many fact rows per bucket, between the session's core
 # count and an upper bound on the number of buckets.
 ROWS_PER_BUCKET = 2_000_000
@@ -79,7 +82,7 @@ class Warehouse:
         stored for one set of inputs are reused only for exactly those inputs.
         """
         tag = source_fingerprint(spark, source_dir, ("raw_tracks", "artist_origins"))
-        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{tag}"
+        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{tag}"
         return cls(
             spark=spark,
             root=root,
@@ -204,9 +207,14 @@ class Warehouse:
     def gold(self, table: str) -> DataFrame:
         return self.gold_tables()[table]
 
+    def gold_stored(self) -> bool:
+        """True when all six gold tables and the fact layout record are stored."""
+        paths = [self.gold_path(t) for t in schemas.GOLD_TABLES] + [self.path("gold", "_fact_layout")]
+        return all(self._stored(p) for p in paths)
+
     def gold_tables(self) -> dict[str, DataFrame]:
         """The six stored gold tables, built from matched tracks when any is missing."""
-        if not all(self._stored(self.gold_path(t)) for t in schemas.GOLD_TABLES):
+        if not self.gold_stored():
             self.matched()
             self.build_gold()
         return self.read_gold_tables()

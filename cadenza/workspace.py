@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from functools import lru_cache
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -84,13 +86,31 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A short id of this library's own code (Python and SQL files).
+
+    Stored layers are tagged with it, so layers written by different code are
+    never mistaken for current ones.
+    """
+    package = Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql") and path.is_file():
+            h.update(str(path.relative_to(package)).encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def source_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> str:
-    """A short id for one set of input files, so stored layers are reused only for them.
+    """A short id for one set of input files read by this code.
 
-    Local inputs contribute their size and modification time; remote ones
-    their Hadoop file status.
+    Stored layers are reused only for exactly these inputs and this library
+    version. Local inputs contribute their size and modification time; remote
+    ones their Hadoop file status.
     """
-    h = hashlib.sha1(source_dir.rstrip("/").encode())
+    h = hashlib.sha1(code_fingerprint().encode())
+    h.update(source_dir.rstrip("/").encode())
     for name in tables:
         path = f"{source_dir.rstrip('/')}/{name}.parquet"
         local = _local_path(path)
