@@ -1,10 +1,11 @@
 """Runnable jobs: each takes a session and a folder of input tables.
 
 The folder holds ``raw_tracks.parquet``, ``artist_origins.parquet`` and the
-three landed-response logs. Jobs over silver, matched or gold read those
-layers from the warehouse kept for exactly these inputs, building whatever
-is missing first, so the same answers come from stored tables rather than
-from repeated recomputation.
+three landed-response logs. Jobs that only read silver, matched or gold use
+the shared warehouse kept for exactly these inputs, built whole on first use.
+Jobs that write (a stage, a report, a worklist, a lookup file) write into a
+private run folder of their own, reading the stored layers before their stage
+from the shared warehouse, so no job ever rewrites a layer another job reads.
 """
 
 from __future__ import annotations
@@ -21,9 +22,15 @@ from cadenza.sources.tables import read_artist_origins, read_raw_tracks, read_re
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The shared, read-only warehouse of these inputs."""
     return Warehouse.for_source(spark, source_dir)
 
 
+def _run(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A private warehouse for one writing job."""
+    return Warehouse.private_run(spark, source_dir)
+
+
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw_tracks(spark, table_path(source_dir, "raw_tracks"))
 
@@ -39,81 +46,72 @@ def _responses(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 # Stages and layers -------------------------------------------------------------
 
 def ingest_tracks_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land all raw lines as bronze (replacing it) and return the stored rows."""
-    wh = _warehouse(spark, source_dir)
+    """Land all raw lines as bronze and return the stored rows."""
+    wh = _run(spark, source_dir)
     wh.ingest_bronze()
     return wh.read_bronze().select(*schemas.BRONZE.fieldNames())
 
 
 def clean_tracks_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild silver from stored bronze and return the stored silver tracks."""
-    wh = _warehouse(spark, source_dir)
-    wh.bronze()
+    """Build silver from stored bronze and return the stored silver tracks."""
+    wh = _run(spark, source_dir)
     wh.build_silver()
     return wh.read_silver()
 
 
 def match_track_origins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild matched tracks from stored silver and the origins file; return them."""
-    wh = _warehouse(spark, source_dir)
-    wh.silver()
+    """Build matched tracks from stored silver and the origins file; return them."""
+    wh = _run(spark, source_dir)
     wh.build_matched()
     return wh.read_matched()
 
 
 def transform_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the transform stage from stored bronze; return stored matched tracks."""
-    wh = _warehouse(spark, source_dir)
-    wh.bronze()
-    return stages.transform_stage(wh)
+    return stages.transform_stage(_run(spark, source_dir))
 
 
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the silver quality report over matched tracks, apply the gate, return the report."""
-    wh = _warehouse(spark, source_dir)
-    wh.matched()
+    wh = _run(spark, source_dir)
     wh.write_quality_report(enforce=True)
     return wh.read_report("silver_quality")
 
 
 def build_gold_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and publish the six gold tables; return (table_name, row_count)."""
-    wh = _warehouse(spark, source_dir)
-    wh.matched()
+    """Build and publish the six gold tables from stored matched tracks; return their row counts."""
+    wh = _run(spark, source_dir)
     wh.build_gold()
     return wh.gold_counts()
 
 
 def gold_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the gold load report, apply the load gate, return the report."""
-    wh = _warehouse(spark, source_dir)
-    wh.gold_tables()
+    wh = _run(spark, source_dir)
     wh.write_load_report(enforce=True)
     return wh.read_report("gold_load")
 
 
 def load_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the load stage from stored matched tracks; return the load report."""
-    wh = _warehouse(spark, source_dir)
-    wh.matched()
-    return stages.load_stage(wh)
+    return stages.load_stage(_run(spark, source_dir))
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run every stage from raw lines, replacing every layer; return the load report."""
-    return stages.full_refresh(_warehouse(spark, source_dir))
+    """Run every stage from raw lines; return the load report."""
+    return stages.full_refresh(_run(spark, source_dir))
 
 
 def extract_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land bronze and write the lookup worklists; return one row per artifact."""
-    return stages.extract_stage(_warehouse(spark, source_dir))
+    return stages.extract_stage(_run(spark, source_dir))
 
 
 def bronze_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the raw track files as a stream into bronze; return the final bronze rows."""
     from cadenza.streaming.bronze_stream import ingest_available
 
-    wh = _warehouse(spark, source_dir)
+    wh = _run(spark, source_dir)
     return ingest_available(spark, source_dir, wh.path("stream"), file_glob="raw_tracks*.parquet")
 
 
@@ -124,7 +122,7 @@ def bronze_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_track_sample_csv(spark: SparkSession, source_dir: str, n: int = 1000) -> DataFrame:
     """Write the first ``n`` raw lines as one headed CSV and return what reads back."""
-    wh = _warehouse(spark, source_dir)
+    wh = _run(spark, source_dir)
     path = wh.path("exports", "track_sample_csv")
     write_csv(bronze_plan.first_lines(_raw(spark, source_dir), n), path, single_file=True)
     return read_csv_back(spark, path)
@@ -132,7 +130,7 @@ def export_track_sample_csv(spark: SparkSession, source_dir: str, n: int = 1000)
 
 def artist_lookup_worklist(spark: SparkSession, source_dir: str, n: int | None = 200) -> DataFrame:
     """Write the artist-name worklist where the lookup client reads it; return it."""
-    wh = _warehouse(spark, source_dir)
+    wh = _run(spark, source_dir)
     path = wh.path("worklists", "artist_names")
     write_json_lines(bronze_plan.artist_worklist(_raw(spark, source_dir), n), path)
     return spark.read.schema("artist_name string").json(path)
@@ -146,7 +144,7 @@ def track_lookup_worklist(spark: SparkSession, source_dir: str, n: int | None =
 def track_request_batches(spark: SparkSession, source_dir: str, n: int | None = 500,
                           size: int = 40) -> DataFrame:
     """Write the track request batches where the lookup client reads them; return them."""
-    wh = _warehouse(spark, source_dir)
+    wh = _run(spark, source_dir)
     path = wh.path("worklists", "track_batches")
     batches = bronze_plan.request_batches(bronze_plan.track_worklist(_raw(spark, source_dir), n), size)
     write_json_lines(batches, path)
@@ -206,7 +204,7 @@ def fact_track_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flatten_artist_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the origin lookup file from landed artist responses; return what reads back."""
-    wh = _warehouse(spark, source_dir)
+    wh = _run(spark, source_dir)
     path = wh.path("lookups", "artist_origins")
     write_json_lines(responses.flatten_artist_responses(_responses(spark, source_dir, "artist_responses")), path)
     return spark.read.schema(schemas.ARTIST_ORIGINS).json(path)
@@ -225,7 +223,7 @@ AUDIO_FEATURES_SCHEMA = (
 
 def flatten_feature_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the audio-feature lookup file from landed responses; return what reads back."""
-    wh = _warehouse(spark, source_dir)
+    wh = _run(spark, source_dir)
     path = wh.path("lookups", "audio_features")
     hits = responses.track_search_hits(_responses(spark, source_dir, "track_responses"))
     flat = responses.flatten_feature_responses(hits, _responses(spark, source_dir, "feature_responses"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,13 @@ from cadenza.plans import quality
 from cadenza.plans import silver as silver_plan
 from cadenza.sources.sinks import write_parquet
 from cadenza.sources.tables import read_artist_origins, read_raw_tracks, table_path
-from cadenza.workspace import checkpoint_root, is_complete, source_fingerprint
+from cadenza.workspace import (
+    checkpoint_root,
+    is_complete,
+    publish_folder,
+    remove_own_folder,
+    source_fingerprint,
+)
 
 log = logging.getLogger(__name__)
 
@@ -73,13 +80,20 @@ class Warehouse:
     origins: str | None = None
     snapshot_date: object = None
     raw_format: str | None = None
+    # Built whole in a staging folder and published by one rename (shared warehouses).
+    staged: bool = False
+    # Where layers this warehouse has not stored itself are read from.
+    upstream: "Warehouse | None" = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Warehouse":
-        """A warehouse for the tables in ``source_dir``, under the shared checkpoint folder.
+        """The shared, read-only warehouse for the tables in ``source_dir``.
 
-        The folder name carries a fingerprint of the input files, so layers
-        stored for one set of inputs are reused only for exactly those inputs.
+        It lives under the shared checkpoint folder, in a folder named by a
+        fingerprint of the input files and of this library, so its layers are
+        reused only for exactly those inputs and this code. It is built whole
+        on first use and published in one step, so concurrent runs never see
+        a half-written layer.
         """
         tag = source_fingerprint(spark, source_dir, ("raw_tracks", "artist_origins"))
         root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{tag}"
@@ -88,9 +102,22 @@ class Warehouse:
             root=root,
             raw_tracks=table_path(source_dir, "raw_tracks"),
             origins=table_path(source_dir, "artist_origins"),
+            staged=True,
             **kwargs,
         )
 
+    @classmethod
+    def private_run(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Warehouse":
+        """A fresh warehouse for one run over ``source_dir``.
+
+        It writes only its own folder. Layers it has not stored itself are
+        read from the shared warehouse of the same inputs, so a stage can run
+        alone from the stored output of the stage before it.
+        """
+        shared = cls.for_source(spark, source_dir)
+        root = f"{checkpoint_root(spark)}/cadenza-runs/{uuid.uuid4().hex}"
+        return replace(shared, root=root, staged=False, upstream=shared, **kwargs)
+
     # Paths ---------------------------------------------------------------
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -117,25 +144,31 @@ class Warehouse:
     def _stored(self, path: str) -> bool:
         return is_complete(self.spark, path)
 
+    def _from_upstream(self, what: str) -> "Warehouse":
+        if self.upstream is None:
+            raise MissingLayerError(f"no stored {what} under {self.root}")
+        self.upstream.ensure_built()
+        return self.upstream
+
     def read_bronze(self) -> DataFrame:
         if not self._stored(self.bronze_path):
-            raise MissingLayerError(f"no stored bronze at {self.bronze_path}")
+            return self._from_upstream("bronze").read_bronze()
         return self.spark.read.schema(schemas.BRONZE).parquet(self.bronze_path)
 
     def read_silver(self) -> DataFrame:
         if not self._stored(self.silver_path):
-            raise MissingLayerError(f"no stored silver at {self.silver_path}")
+            return self._from_upstream("silver").read_silver()
         return self.spark.read.parquet(self.silver_path)
 
     def read_matched(self) -> DataFrame:
         if not self._stored(self.matched_path):
-            raise MissingLayerError(f"no stored matched tracks at {self.matched_path}")
+            return self._from_upstream("matched tracks").read_matched()
         return self.spark.read.parquet(self.matched_path)
 
     def read_gold(self, table: str) -> DataFrame:
         path = self.gold_path(table)
         if not self._stored(path):
-            raise MissingLayerError(f"no stored gold table {table} at {path}")
+            return self._from_upstream(f"gold table {table}").read_gold(table)
         if table in BUCKETED_FACTS:
             return self._bucketed_fact(table)
         return self.spark.read.parquet(path)
@@ -187,19 +220,60 @@ class Warehouse:
         return self.spark.read.parquet(self.report_path(name))
 
     # Stored layers, built when missing -----------------------------------
+    def complete(self) -> bool:
+        """True when every layer up to the gold tables is stored here."""
+        return (self._stored(self.bronze_path) and self._stored(self.silver_path)
+                and self._stored(self.matched_path) and self.gold_stored())
+
+    def ensure_built(self) -> None:
+        """Store every layer, bronze to gold, unless already stored.
+
+        A staged warehouse is built in a private staging folder and moved into
+        place in one rename; if another run published first, its copy is used.
+        The silver and load gates apply as in a full run.
+        """
+        if self.complete():
+            return
+        if not self.staged:
+            self.matched()
+            if not self.gold_stored():
+                self.build_gold()
+            return
+        staging = replace(self, root=f"{self.root}.staging-{uuid.uuid4().hex}", staged=False)
+        staging.ingest_bronze()
+        staging.build_silver()
+        staging.build_matched()
+        staging.write_quality_report(enforce=True)
+        staging.build_gold()
+        staging.write_load_report(enforce=True)
+        staging.forget_tables()
+        if not publish_folder(self.spark, staging.root, self.root):
+            remove_own_folder(self.spark, staging.root)
+
+    def forget_tables(self) -> None:
+        """Drop this warehouse's fact tables from the catalogue (their files stay)."""
+        for table in BUCKETED_FACTS:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_database}.{table}")
+
     def bronze(self) -> DataFrame:
-        if not self._stored(self.bronze_path):
+        if self.staged:
+            self.ensure_built()
+        elif not self._stored(self.bronze_path) and self.upstream is None:
             self.ingest_bronze()
         return self.read_bronze()
 
     def silver(self) -> DataFrame:
-        if not self._stored(self.silver_path):
+        if self.staged:
+            self.ensure_built()
+        elif not self._stored(self.silver_path) and self.upstream is None:
             self.bronze()
             self.build_silver()
         return self.read_silver()
 
     def matched(self) -> DataFrame:
-        if not self._stored(self.matched_path):
+        if self.staged:
+            self.ensure_built()
+        elif not self._stored(self.matched_path) and self.upstream is None:
             self.silver()
             self.build_matched()
         return self.read_matched()
@@ -214,7 +288,9 @@ class Warehouse:
 
     def gold_tables(self) -> dict[str, DataFrame]:
         """The six stored gold tables, built from matched tracks when any is missing."""
-        if not self.gold_stored():
+        if self.staged:
+            self.ensure_built()
+        elif not self.gold_stored() and self.upstream is None:
             self.matched()
             self.build_gold()
         return self.read_gold_tables()

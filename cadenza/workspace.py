@@ -81,6 +81,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish_folder(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move a finished folder into place in one step; False if ``final`` already exists.
+
+    A rename is atomic on local disks and HDFS, so readers see either no
+    folder or a complete one. When another run published first, its folder
+    is kept and ``staged`` is left for the caller.
+    """
+    local_src, local_dst = _local_path(staged), _local_path(final)
+    if local_src is not None and local_dst is not None:
+        os.makedirs(os.path.dirname(local_dst.rstrip("/")), exist_ok=True)
+        try:
+            os.rename(local_src, local_dst)
+            return True
+        except OSError:
+            return False
+    fs, src = _hadoop_fs(spark, staged)
+    _, dst = _hadoop_fs(spark, final)
+    if fs.exists(dst):
+        return False
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (a staging copy that lost a race)."""
+    local = _local_path(path)
+    if local is not None:
+        import shutil
+
+        shutil.rmtree(local, ignore_errors=True)
+        return
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
