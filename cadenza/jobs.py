@@ -411,3 +411,22 @@ def genre_audio_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     from cadenza.plans import models
 
     return models.genre_audio_classifier(_gold(spark, source_dir))
+
+
+# Further views ---------------------------------------------------------------------
+
+def origin_coverage_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.origin_coverage_by_genre(_warehouse(spark, source_dir).matched())
+
+
+def country_popularity(spark: SparkSession, source_dir: str, min_tracks: int = 30) -> DataFrame:
+    return analytics.country_popularity(_gold(spark, source_dir), min_tracks)
+
+
+def lookup_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    logs = {
+        "artist": _responses(spark, source_dir, "artist_responses"),
+        "track": _responses(spark, source_dir, "track_responses"),
+        "feature": _responses(spark, source_dir, "feature_responses"),
+    }
+    return responses.lookup_retry_report(logs)

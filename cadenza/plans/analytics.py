@@ -442,3 +442,33 @@ def origin_coverage_by_decade(matched: DataFrame) -> DataFrame:
         F.count_if(F.col("country").isNotNull()).cast("long").alias("by_country"),
     )
     return per.withColumn("label_pct", (F.col("by_label") * 100.0 / F.col("tracks")).cast("double"))
+
+
+def origin_coverage_by_genre(matched: DataFrame) -> DataFrame:
+    """Per genre label (NULL is one row): tracks, matched by label, with a country, label share.
+
+    Shows whether the country questions rest on a sample biased toward some genres.
+    """
+    per = matched.groupBy("genre").agg(
+        F.count(F.lit(1)).cast("long").alias("tracks"),
+        F.count_if(F.col("match_method") == schemas.MATCHED_BY_KEY).cast("long").alias("by_label"),
+        F.count_if(F.col("country").isNotNull()).cast("long").alias("by_country"),
+    )
+    return per.withColumn("label_pct", (F.col("by_label") * 100.0 / F.col("tracks")).cast("double"))
+
+
+def country_popularity(gold: Gold, min_tracks: int = 30) -> DataFrame:
+    """Per artist country with at least ``min_tracks`` tracks: tracks, rated tracks, mean popularity."""
+    rows = with_popularity(gold, "artist_sk").where(F.col("artist_sk").isNotNull())
+    pop = F.col("spotify_popularity")
+    per_artist = rows.groupBy("artist_sk").agg(
+        F.count(F.lit(1)).alias("n"), F.count(pop).alias("rated"), F.sum(pop).alias("pop_sum"))
+    per_country = per_artist.join(_artist_countries(gold), "artist_sk").groupBy("country_code").agg(
+        F.sum("n").cast("long").alias("n"),
+        F.sum("rated").cast("long").alias("rated"),
+        F.sum("pop_sum").alias("pop_sum"),
+    )
+    return per_country.where(F.col("n") >= min_tracks).select(
+        "country_code", "n", "rated",
+        F.try_divide(F.col("pop_sum").cast("double"), F.col("rated")).alias("mean_popularity"),
+    )
