@@ -81,9 +81,16 @@ def name_key(col: Column) -> Column:
     return F.trim(F.regexp_replace(unbracketed, NON_ALNUM_RUN, " "))
 
 
-def artist_key(col: Column | str = "artist_name") -> Column:
-    """The artist key used on both sides of the track-to-origin join."""
-    return name_key(F.col(col) if isinstance(col, str) else col)
+def artist_key(col: Column | str = "artist_name", blank_as_null: bool = False) -> Column:
+    """The artist key used on both sides of the track-to-origin join.
+
+    Names with no Latin letter or digit all share the key ''. That is the
+    catalogue's rule, and it merges unrelated artists into one, so
+    ``blank_as_null=True`` makes those keys NULL instead (never matched, no
+    artist row).
+    """
+    key = name_key(F.col(col) if isinstance(col, str) else col)
+    return F.when(key != "", key) if blank_as_null else key
 
 
 def primary_artist_key(key: Column) -> Column:

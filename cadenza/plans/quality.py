@@ -85,6 +85,26 @@ def check_silver_gate(report_row) -> None:
 
 CONTRACT_RULES = ("track_id", "popularity", *schemas.UNIT_FEATURES)
 
+# Types of the silver row contract's fields.
+SILVER_CONTRACT_TYPES = {
+    "track_id": "string", "track_name": "string", "artist_name": "string", "artist_key": "string",
+    "popularity": "int", "year": "int", "genre": "string", "danceability": "double",
+    "energy": "double", "valence": "double", "acousticness": "double", "loudness": "double",
+    "tempo": "double", "duration_ms": "int",
+}
+
+
+def contract_schema_problems(df: DataFrame) -> list[str]:
+    """Fields of the silver row contract that are missing or of another type."""
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    problems = []
+    for name, wanted in SILVER_CONTRACT_TYPES.items():
+        if name not in actual:
+            problems.append(f"{name}: missing")
+        elif actual[name] != wanted:
+            problems.append(f"{name}: {actual[name]}, expected {wanted}")
+    return problems
+
 
 def contract_violations(matched: DataFrame) -> DataFrame:
     """Every track breaking the silver row contract, with its broken rules in rule order."""

@@ -12,18 +12,19 @@ from cadenza.operators.dedupe import keep_first_per_key
 from cadenza.operators.ordering import first_by
 
 
-def typed_tracks(bronze: DataFrame) -> DataFrame:
+def typed_tracks(bronze: DataFrame, blank_as_null: bool = False) -> DataFrame:
     """Silver columns from bronze lines with a non-NULL id, numbers read leniently.
 
     Text columns stay exactly as stored; ``decade`` is recomputed from the
-    typed year so the two always agree.
+    typed year so the two always agree. ``blank_as_null`` gives NULL instead
+    of the shared empty artist key.
     """
     year = lenient_int("year")
     return bronze.where(F.col("track_id").isNotNull()).select(
         "track_id",
         "track_name",
         "artist_name",
-        artist_key("artist_name").alias("artist_key"),
+        artist_key("artist_name", blank_as_null).alias("artist_key"),
         lenient_int("popularity").alias("popularity"),
         year.alias("year"),
         decade_of(year).alias("decade"),
@@ -33,13 +34,13 @@ def typed_tracks(bronze: DataFrame) -> DataFrame:
     )
 
 
-def clean_tracks(bronze: DataFrame) -> DataFrame:
+def clean_tracks(bronze: DataFrame, blank_as_null: bool = False) -> DataFrame:
     """One row per track id: its most popular line (NULL popularity lowest).
 
     Remaining ties go to the line whose silver columns, compared in order,
     are smallest with NULLs last, so the choice never depends on file order.
     """
-    typed = typed_tracks(bronze)
+    typed = typed_tracks(bronze, blank_as_null)
     order = [F.col("popularity").desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in schemas.SILVER_COLUMNS if c != "track_id"
     ]
@@ -52,7 +53,7 @@ def artist_name_keys(raw: DataFrame) -> DataFrame:
     return names.select("artist_name", artist_key("artist_name").alias("artist_key"))
 
 
-def origin_lookup_by_key(origins: DataFrame) -> DataFrame:
+def origin_lookup_by_key(origins: DataFrame, blank_as_null: bool = False) -> DataFrame:
     """The origin lookup collapsed to one row per artist key.
 
     Country, registry id and area are chosen independently: each is the first
@@ -61,8 +62,8 @@ def origin_lookup_by_key(origins: DataFrame) -> DataFrame:
     so repeated lookups of a popular artist are combined before the shuffle.
     """
     keyed = origins.where(F.col("artist_name").isNotNull()).withColumn(
-        "artist_key", artist_key("artist_name")
-    )
+        "artist_key", artist_key("artist_name", blank_as_null)
+    ).where(F.col("artist_key").isNotNull())
     base = [F.col("artist_name"), F.col("mb_artist_mbid").isNull(), F.col("mb_artist_mbid")]
     return keyed.groupBy("artist_key").agg(
         *[first_by(F.col(c), base + [F.col(c)]).alias(c) for c in schemas.ORIGIN_COLUMNS]

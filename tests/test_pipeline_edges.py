@@ -191,3 +191,25 @@ def test_facts_join_without_a_shuffle_after_redeclaring(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert before == after
     assert "ShuffleQueryStage" not in plan and "Bucketed: true" in plan
+
+
+def test_blank_keys_can_be_null(spark, scratch):
+    from cadenza.plans import silver as silver_plan
+
+    lines = [{"track_id": "x", "artist_name": "!!!"}, {"track_id": "y", "artist_name": "宇多田"},
+             {"track_id": "z", "artist_name": "Name"}]
+    wh = warehouse(spark, scratch, lines, origins=None)
+    wh.ingest_bronze()
+    keys = {r["track_id"]: r["artist_key"] for r in silver_plan.clean_tracks(wh.read_bronze()).collect()}
+    assert keys == {"x": "", "y": "", "z": "name"}
+    nulls = {r["track_id"]: r["artist_key"] for r in
+             silver_plan.clean_tracks(wh.read_bronze(), blank_as_null=True).collect()}
+    assert nulls == {"x": None, "y": None, "z": "name"}
+
+
+def test_contract_schema_check(spark, scratch):
+    wh = warehouse(spark, scratch, [{"track_id": "x"}], origins=None)
+    matched = wh.matched()
+    assert quality.contract_schema_problems(matched) == []
+    broken = matched.withColumn("popularity", F.col("popularity").cast("string")).drop("genre")
+    assert quality.contract_schema_problems(broken) == ["popularity: string, expected int", "genre: missing"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from cadenza import jobs, schemas
@@ -67,3 +69,16 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     one = silver.clean_tracks(to_bronze(raw).coalesce(1)).collect()
     many = silver.clean_tracks(to_bronze(raw).repartition(11)).collect()
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, many), key=str)
+
+
+def test_writing_jobs_leave_the_shared_warehouse_alone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    shared = Warehouse.for_source(spark, folder)
+    shared.ensure_built()
+    marker = f"{shared.silver_path}/_SUCCESS"
+    stamp = os.stat(marker).st_mtime_ns
+    rebuilt = jobs.clean_tracks_silver(spark, folder)
+    assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, shared.read_silver().collect()), key=str)
+    report = jobs.load_stage(spark, folder).first()
+    assert report["passed"] and report["fact_track_rows"] == shared.read_matched().count()
+    assert os.stat(marker).st_mtime_ns == stamp
