@@ -67,3 +67,14 @@ def test_seeded_sample_is_exact_and_repeatable(spark):
     assert len(seeded_sample(df.limit(20), 500, 11, ["k"]).collect()) == 20
     mean = np.mean([r["v"] for r in a])
     assert abs(mean - 49.5) < 4 * np.std(np.arange(100)) / np.sqrt(500)
+
+
+def test_top_n_tree_equals_plain_limit(spark):
+    from cadenza.operators import top_n
+
+    df = spark.range(0, 20000).select((F.col("id") * 7919 % 20000).cast("string").alias("k")).repartition(60)
+    plain = [r["k"] for r in df.orderBy("k").limit(37).collect()]
+    tree = [r["k"] for r in top_n(df, [F.col("k")], 37, fan_in=8).collect()]
+    assert tree == plain
+    plan = top_n(df, [F.col("k")], 37, fan_in=8)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
