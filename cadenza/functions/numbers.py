@@ -30,11 +30,31 @@ def is_blank(col: Column | str) -> Column:
     return c.isNull() | (strip_space(c) == "")
 
 
+def parse_decimal(col: Column | str) -> Column:
+    """The value of a decimal literal, else NULL; may be infinite when it overflows.
+
+    :func:`finite` finishes the reading. Kept apart so a projection of many
+    columns can parse each one once and check finiteness in a second
+    projection, instead of evaluating the pattern and the cast twice.
+    """
+    text = strip_space(_as_col(col))
+    return F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
+
+
+def finite(col: Column | str) -> Column:
+    """The value when finite, else NULL."""
+    c = _as_col(col)
+    return F.when(F.abs(c) < F.lit(_INF), c).cast("double")
+
+
+def round_to_int(col: Column | str) -> Column:
+    """A double rounded to the nearest integer, halves away from zero; NULL outside int range."""
+    return F.round(_as_col(col), 0).try_cast("int")
+
+
 def lenient_double(col: Column | str) -> Column:
     """The value of a finite decimal literal, else NULL."""
-    text = strip_space(_as_col(col))
-    parsed = F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
-    return F.when(F.abs(parsed) < F.lit(_INF), parsed).cast("double")
+    return finite(parse_decimal(col))
 
 
 def lenient_int(col: Column | str) -> Column:
@@ -42,7 +62,7 @@ def lenient_int(col: Column | str) -> Column:
 
     Values outside the integer range read as NULL.
     """
-    return F.round(lenient_double(col), 0).try_cast("int")
+    return round_to_int(lenient_double(col))
 
 
 def is_unparsable(col: Column | str) -> Column:

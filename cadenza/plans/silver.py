@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import schemas
-from cadenza.functions.numbers import decade_of, lenient_double, lenient_int
+from cadenza.functions.numbers import decade_of, finite, parse_decimal, round_to_int
 from cadenza.functions.text import artist_key
 from cadenza.operators.dedupe import keep_first_per_key
 from cadenza.operators.ordering import first_by
@@ -19,18 +19,26 @@ def typed_tracks(bronze: DataFrame, blank_as_null: bool = False) -> DataFrame:
     typed year so the two always agree. ``blank_as_null`` gives NULL instead
     of the shared empty artist key.
     """
-    year = lenient_int("year")
-    return bronze.where(F.col("track_id").isNotNull()).select(
+    # Parse every number once, then check finiteness and round in a second
+    # projection that refers to the parsed values.
+    numeric = ("popularity", "year", "duration_ms", *schemas.FEATURES)
+    parsed = bronze.where(F.col("track_id").isNotNull()).select(
+        "track_id", "track_name", "artist_name", "genre",
+        *[parse_decimal(c).alias(f"__{c}") for c in numeric],
+    )
+    value = {c: finite(f"__{c}") for c in numeric}
+    year = round_to_int(value["year"])
+    return parsed.select(
         "track_id",
         "track_name",
         "artist_name",
         artist_key("artist_name", blank_as_null).alias("artist_key"),
-        lenient_int("popularity").alias("popularity"),
+        round_to_int(value["popularity"]).alias("popularity"),
         year.alias("year"),
         decade_of(year).alias("decade"),
         "genre",
-        *[lenient_double(c).alias(c) for c in schemas.FEATURES],
-        lenient_int("duration_ms").alias("duration_ms"),
+        *[value[c].alias(c) for c in schemas.FEATURES],
+        round_to_int(value["duration_ms"]).alias("duration_ms"),
     )
 
 

@@ -240,12 +240,17 @@ class Warehouse:
                 self.build_gold()
             return
         staging = replace(self, root=f"{self.root}.staging-{uuid.uuid4().hex}", staged=False)
-        staging.ingest_bronze()
-        staging.build_silver()
-        staging.build_matched()
-        staging.write_quality_report(enforce=True)
-        staging.build_gold()
-        staging.write_load_report(enforce=True)
+        try:
+            staging.ingest_bronze()
+            staging.build_silver()
+            staging.build_matched()
+            staging.write_quality_report(enforce=True)
+            staging.build_gold()
+            staging.write_load_report(enforce=True)
+        except Exception:
+            staging.forget_tables()
+            remove_own_folder(self.spark, staging.root)
+            raise
         staging.forget_tables()
         if not publish_folder(self.spark, staging.root, self.root):
             remove_own_folder(self.spark, staging.root)
