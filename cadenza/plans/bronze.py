@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import schemas
-from cadenza.functions.numbers import decade_of, lenient_int
+from cadenza.functions.numbers import decade_of, finite, parse_decimal, round_to_int
 from cadenza.operators.keys import dense_keys
 from cadenza.operators.topk import top_n
 
@@ -18,9 +18,12 @@ from cadenza.operators.topk import top_n
 def to_bronze(raw: DataFrame) -> DataFrame:
     """Every raw line unchanged, plus ``decade`` from the year read leniently.
 
-    No row is dropped: an unreadable year gives a NULL decade.
+    No row is dropped: an unreadable year gives a NULL decade. The year is
+    parsed once and finished in a second projection.
     """
-    return raw.select(*schemas.RAW_COLUMNS, decade_of(lenient_int("year")).alias("decade"))
+    parsed = raw.select(*schemas.RAW_COLUMNS, parse_decimal("year").alias("__year"))
+    decade = decade_of(round_to_int(finite("__year")))
+    return parsed.select(*schemas.RAW_COLUMNS, decade.alias("decade"))
 
 
 def partition_counts(bronze: DataFrame) -> DataFrame:

@@ -82,3 +82,13 @@ def test_writing_jobs_leave_the_shared_warehouse_alone(spark, data_root):
     report = jobs.load_stage(spark, folder).first()
     assert report["passed"] and report["fact_track_rows"] == shared.read_matched().count()
     assert os.stat(marker).st_mtime_ns == stamp
+
+
+def test_surrogate_keys_are_one_to_n(spark, data_root):
+    gold = Warehouse.for_source(spark, f"{data_root}/odd").gold_tables()
+    for table, key in (("dim_genre", "genre_sk"), ("dim_time", "time_sk"),
+                       ("dim_region", "region_sk"), ("dim_artist", "artist_sk")):
+        keys = sorted(r[0] for r in gold[table].select(key).collect())
+        assert keys == list(range(1, len(keys) + 1)), table
+    counts = {t: gold[t].count() for t in ("fact_track", "fact_track_popularity")}
+    assert counts["fact_track"] == counts["fact_track_popularity"]
