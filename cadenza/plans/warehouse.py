@@ -12,6 +12,8 @@ import hashlib
 import logging
 import math
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +62,22 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
+# Shared warehouses whose published folder turned out incomplete, mapped to the
+# complete copy this process built instead.
+_REPLACEMENT_ROOTS: dict[str, str] = {}
+
+
+def run_together(*steps: Callable[[], None]) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure.
+
+    Small jobs (a dimension of a few hundred rows) leave most of a cluster
+    idle; submitting independent ones together lets the scheduler fill it.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 class MissingLayerError(RuntimeError):
     """A step was started before the layer it reads was stored."""
 
@@ -97,6 +115,7 @@ class Warehouse:
         """
         tag = source_fingerprint(spark, source_dir, ("raw_tracks", "artist_origins"))
         root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{tag}"
+        root = _REPLACEMENT_ROOTS.get(root, root)
         return cls(
             spark=spark,
             root=root,
@@ -252,8 +271,23 @@ class Warehouse:
             remove_own_folder(self.spark, staging.root)
             raise
         staging.forget_tables()
-        if not publish_folder(self.spark, staging.root, self.root):
+        if publish_folder(self.spark, staging.root, self.root):
+            return
+        if self.complete():
             remove_own_folder(self.spark, staging.root)
+            return
+        # Something other than a finished build sits at the published path;
+        # it is not ours to remove, so this process keeps its own copy.
+        log.warning("incomplete warehouse at %s; using %s", self.root, staging.root)
+        _REPLACEMENT_ROOTS[self.root] = staging.root
+        self.root = staging.root
+
+    def _check_writable(self) -> None:
+        if self.staged:
+            raise RuntimeError(
+                "a shared warehouse is built whole by ensure_built(); write steps through "
+                "Warehouse.private_run or a warehouse of your own"
+            )
 
     def forget_tables(self) -> None:
         """Drop this warehouse's fact tables from the catalogue (their files stay)."""
@@ -303,6 +337,7 @@ class Warehouse:
     # Steps -----------------------------------------------------------------
     def ingest_bronze(self) -> int:
         """Land every raw line as bronze, replacing any earlier bronze; return its row count."""
+        self._check_writable()
         raw = spread_small_input(read_raw_tracks(self.spark, self.raw_tracks, self.raw_format))
         write_parquet(bronze_plan.to_bronze(raw), self.bronze_path, partition_by=["decade"])
         n = self.read_bronze().count()
@@ -311,6 +346,7 @@ class Warehouse:
 
     def build_silver(self) -> None:
         """Silver tracks from stored bronze."""
+        self._check_writable()
         write_parquet(silver_plan.clean_tracks(self.read_bronze()), self.silver_path)
         log.info("silver stored at %s", self.silver_path)
 
@@ -319,6 +355,7 @@ class Warehouse:
 
         Returns the one-row summary: total, matched and their percentage.
         """
+        self._check_writable()
         lookup = silver_plan.origin_lookup_by_key(read_artist_origins(self.spark, self.origins))
         write_parquet(silver_plan.match_origins(self.read_silver(), lookup), self.matched_path)
         summary = silver_plan.match_summary(self.read_matched()).first()
@@ -328,6 +365,7 @@ class Warehouse:
 
     def write_quality_report(self, enforce: bool = True):
         """Store the silver quality report, then apply its gate."""
+        self._check_writable()
         path = self.report_path("silver_quality")
         write_parquet(quality.silver_quality_report(self.read_matched()).coalesce(1), path)
         row = self.spark.read.parquet(path).first()
@@ -344,22 +382,29 @@ class Warehouse:
         shuffle. Each table is also published as a temporary view under its
         own name.
         """
+        self._check_writable()
         matched = self.read_matched()
         buckets = self.fact_buckets(matched.count())
-        self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
-            "overwrite").json(self.path("gold", "_fact_layout"))
-        write_parquet(gold_plan.dim_genre(matched), self.gold_path("dim_genre"))
-        write_parquet(gold_plan.dim_time(matched), self.gold_path("dim_time"))
-        write_parquet(gold_plan.dim_region(matched), self.gold_path("dim_region"))
+
+        def layout() -> None:
+            self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
+                "overwrite").json(self.path("gold", "_fact_layout"))
+
+        run_together(
+            layout,
+            lambda: write_parquet(gold_plan.dim_genre(matched), self.gold_path("dim_genre")),
+            lambda: write_parquet(gold_plan.dim_time(matched), self.gold_path("dim_time")),
+            lambda: write_parquet(gold_plan.dim_region(matched), self.gold_path("dim_region")),
+        )
         write_parquet(gold_plan.dim_artist(matched, self.read_gold("dim_region")),
                       self.gold_path("dim_artist"))
-        self._write_bucketed_fact(
-            gold_plan.fact_track(matched, self.read_gold("dim_artist"),
-                                 self.read_gold("dim_genre"), self.read_gold("dim_time")),
-            "fact_track", buckets,
+        fact = gold_plan.fact_track(matched, self.read_gold("dim_artist"),
+                                    self.read_gold("dim_genre"), self.read_gold("dim_time"))
+        popularity = gold_plan.fact_track_popularity(matched, self.snapshot_date)
+        run_together(
+            lambda: self._write_bucketed_fact(fact, "fact_track", buckets),
+            lambda: self._write_bucketed_fact(popularity, "fact_track_popularity", buckets),
         )
-        self._write_bucketed_fact(gold_plan.fact_track_popularity(matched, self.snapshot_date),
-                                  "fact_track_popularity", buckets)
         self.publish()
 
     def publish(self) -> None:
@@ -369,6 +414,7 @@ class Warehouse:
 
     def write_load_report(self, enforce: bool = True):
         """Store the gold load report, then apply its gate."""
+        self._check_writable()
         path = self.report_path("gold_load")
         write_parquet(quality.gold_load_report(self.read_gold_tables()).coalesce(1), path)
         row = self.spark.read.parquet(path).first()
