@@ -47,10 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for its layers"
         )
-    root = tempfile.mkdtemp(prefix="cadenza-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return root
+    # The setting is fixed once the session starts; setting the context's
+    # checkpoint folder is what later calls read back.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-"))
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
