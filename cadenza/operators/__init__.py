@@ -1,6 +1,7 @@
 """Generic DataFrame operators the catalogue jobs are built from."""
 
 from cadenza.operators.dedupe import keep_first_per_key
+from cadenza.operators.joins import lookup_join
 from cadenza.operators.keys import dense_keys
 from cadenza.operators.ordering import asc_nulls_last_key, desc_nulls_last_key, first_by
 from cadenza.operators.sampling import seeded_sample
@@ -9,5 +10,5 @@ from cadenza.operators.topk import largest, top_n
 
 __all__ = [
     "asc_nulls_last_key", "dense_keys", "desc_nulls_last_key", "first_by", "keep_first_per_key",
-    "largest", "least_squares", "pair_count", "pearson", "seeded_sample", "top_n",
+    "largest", "least_squares", "lookup_join", "pair_count", "pearson", "seeded_sample", "top_n",
 ]

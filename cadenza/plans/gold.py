@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.functions.numbers import decade_of
+from cadenza.operators.joins import lookup_join
 from cadenza.operators.keys import dense_keys
 
 
@@ -66,24 +67,30 @@ def dim_artist(matched: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def fact_track(matched: DataFrame, artists: DataFrame, genres: DataFrame, times: DataFrame) -> DataFrame:
-    """Each matched track with surrogate keys; a NULL natural key gives a NULL key."""
-    m = matched.alias("m")
+    """Each matched track with surrogate keys; a NULL natural key gives a NULL key.
+
+    The artist dimension grows with the catalogue, so it joins through
+    :func:`lookup_join` (broadcast when checked small, else split for
+    artists with many tracks). Genre and year dimensions join on their
+    stored file size, which Spark checks before broadcasting.
+    """
+    with_artist = lookup_join(matched, artists.select("artist_key", "artist_sk"), "artist_key", "left",
+                              salt_by=["track_id"])
     joined = (
-        m.join(artists.select("artist_key", "artist_sk").alias("a"),
-               F.col("m.artist_key") == F.col("a.artist_key"), "left")
-        .join(genres.alias("g"), F.col("m.genre") == F.col("g.genre_name"), "left")
-        .join(times.select("year", "time_sk").alias("t"), F.col("m.year") == F.col("t.year"), "left")
+        with_artist
+        .join(genres, F.col("genre") == F.col("genre_name"), "left")
+        .join(times.select(F.col("year").alias("t_year"), "time_sk"), F.col("year") == F.col("t_year"), "left")
     )
     return joined.select(
-        F.col("m.track_id").alias("track_sk"),
-        F.col("m.track_id").alias("spotify_track_id"),
-        F.col("m.track_name").alias("title"),
-        F.col("a.artist_sk"),
-        F.col("g.genre_sk"),
-        F.col("t.time_sk"),
-        *[F.col(f"m.{c}") for c in schemas.FEATURES],
-        F.col("m.duration_ms"),
-        F.col("m.match_method"),
+        F.col("track_id").alias("track_sk"),
+        F.col("track_id").alias("spotify_track_id"),
+        F.col("track_name").alias("title"),
+        "artist_sk",
+        "genre_sk",
+        "time_sk",
+        *schemas.FEATURES,
+        "duration_ms",
+        "match_method",
     )
 
 

@@ -9,6 +9,7 @@ from cadenza import schemas
 from cadenza.functions.numbers import decade_of, finite, parse_decimal, round_to_int
 from cadenza.functions.text import artist_key
 from cadenza.operators.dedupe import keep_first_per_key
+from cadenza.operators.joins import lookup_join
 from cadenza.operators.ordering import first_by
 
 
@@ -83,11 +84,11 @@ def match_origins(silver: DataFrame, lookup: DataFrame) -> DataFrame:
 
     A left join on artist_key keeps the row count. The label is
     'mb_artist_key' when country or area is known, else 'no_match' (even
-    when only a registry id matched). Spark picks the join: a small lookup is
-    broadcast, a large one is shuffled with adaptive skew splitting for
-    artists that hold many tracks.
+    when only a registry id matched). A lookup of checked small size is
+    broadcast; a larger one is shuffled with artists that hold many tracks
+    split across tasks (see :func:`lookup_join`).
     """
-    joined = silver.join(lookup, on="artist_key", how="left")
+    joined = lookup_join(silver, lookup, "artist_key", "left", salt_by=["track_id"])
     label = (
         F.when(F.col("country").isNotNull() | F.col("area").isNotNull(), F.lit(schemas.MATCHED_BY_KEY))
         .otherwise(F.lit(schemas.NO_MATCH))

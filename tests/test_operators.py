@@ -78,3 +78,20 @@ def test_top_n_tree_equals_plain_limit(spark):
     assert tree == plain
     plan = top_n(df, [F.col("k")], 37, fan_in=8)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_lookup_join_salts_hot_keys_and_keeps_rows(spark):
+    from cadenza.operators import lookup_join
+
+    big = spark.range(0, 6000).select(
+        F.col("id").cast("string").alias("row"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise((F.col("id") % 50).cast("string")).alias("k"))
+    lookup = spark.range(0, 50).select(F.col("id").cast("string").alias("k"), (F.col("id") * 2).alias("v")) \
+        .unionByName(spark.createDataFrame([("hot", 999)], "k string, v bigint"))
+    want = sorted(map(tuple, big.join(lookup, "k", "left").select("row", "k", "v").collect()), key=str)
+    for rows in (10, 1_000_000):  # shuffled with salting, then broadcast
+        got = lookup_join(big, lookup, "k", "left", broadcast_rows=rows, salts=8, salt_by=["row"])
+        assert sorted(map(tuple, got.select("row", "k", "v").collect()), key=str) == want
+    salted = lookup_join(big, lookup, "k", "left", broadcast_rows=10, salts=8, salt_by=["row"])
+    assert "__salt" in salted._jdf.queryExecution().optimizedPlan().toString()
