@@ -230,6 +230,9 @@ class Warehouse:
                 f"CLUSTERED BY ({FACT_KEY}) SORTED BY ({FACT_KEY}) INTO {buckets} BUCKETS "
                 f"LOCATION '{path}'"
             )
+        else:
+            # Another process may have replaced the files since this session listed them.
+            self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
     def read_gold_tables(self) -> dict[str, DataFrame]:
