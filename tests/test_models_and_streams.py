@@ -107,3 +107,29 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, data_root, scratch
     batch = jobs.ingest_tracks_bronze(spark, f"{data_root}/odd")
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     assert again.count() == batch.count()
+
+
+def test_stream_ingest_reads_arriving_csv_files(spark, scratch):
+    from cadenza.plans.bronze import to_bronze
+    from cadenza.sources.sinks import write_csv
+    from tests.builders import raw_lines
+
+    # Made-up lines, one with a quoted title holding a comma and a line break.
+    first = raw_lines(spark, [{"track_id": "a", "year": "1999", "track_name": 'x, "y"\nz'},
+                              {"track_id": "b", "year": "n/a"}])
+    second = raw_lines(spark, [{"track_id": "c", "year": "2021", "row_index": 7}])
+    write_csv(first, f"{scratch}/staging/1", single_file=True)
+    write_csv(second, f"{scratch}/staging/2", single_file=True)
+    import glob
+    import os
+    import shutil
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    shutil.copy(glob.glob(f"{scratch}/staging/1/*.csv")[0], f"{landing}/part-1.csv")
+    got = ingest_available(spark, landing, f"{scratch}/work", fmt="csv")
+    assert got.count() == 2
+    shutil.copy(glob.glob(f"{scratch}/staging/2/*.csv")[0], f"{landing}/part-2.csv")
+    got = ingest_available(spark, landing, f"{scratch}/work", fmt="csv")
+    want = to_bronze(first.unionByName(second))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
