@@ -370,7 +370,7 @@ class Warehouse:
         """Store the silver quality report, then apply its gate."""
         self._check_writable()
         path = self.report_path("silver_quality")
-        write_parquet(quality.silver_quality_report(self.read_matched()).coalesce(1), path)
+        write_parquet(quality.silver_quality_report(self.read_matched()), path)
         row = self.spark.read.parquet(path).first()
         if enforce:
             quality.check_silver_gate(row)
@@ -419,7 +419,7 @@ class Warehouse:
         """Store the gold load report, then apply its gate."""
         self._check_writable()
         path = self.report_path("gold_load")
-        write_parquet(quality.gold_load_report(self.read_gold_tables()).coalesce(1), path)
+        write_parquet(quality.gold_load_report(self.read_gold_tables()), path)
         row = self.spark.read.parquet(path).first()
         if enforce:
             quality.check_load_gate(row)
