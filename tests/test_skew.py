@@ -52,3 +52,23 @@ def test_skewed_input_matches_reference_sql(spark, skewed, name):
                     "CAST(NULL AS VARCHAR) AS body WHERE false")
     expected = con.execute(reference_sql(name)).fetchall()
     assert_same_rows(getattr(jobs, name)(spark, skewed).collect(), expected)
+
+
+def test_salted_origin_join_equals_broadcast_join(spark, skewed):
+    from pyspark.sql import functions as F
+
+    from cadenza.operators.joins import lookup_join
+    from cadenza.plans import silver as silver_plan
+    from cadenza.plans.bronze import to_bronze
+    from cadenza.sources.tables import read_artist_origins, read_raw_tracks
+
+    tracks = silver_plan.clean_tracks(to_bronze(read_raw_tracks(spark, f"{skewed}/raw_tracks.parquet")))
+    lookup = silver_plan.origin_lookup_by_key(read_artist_origins(spark, f"{skewed}/artist_origins.parquet"))
+    broadcast = lookup_join(tracks, lookup, "artist_key", "left", salt_by=["track_id"])
+    salted = lookup_join(tracks, lookup, "artist_key", "left", broadcast_rows=0, salts=16, salt_by=["track_id"])
+    assert "__salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    cols = ["track_id", "artist_key", "country", "area", "mb_artist_mbid"]
+    assert sorted(map(tuple, salted.select(*cols).collect()), key=str) == sorted(
+        map(tuple, broadcast.select(*cols).collect()), key=str)
+    assert salted.where(F.col("artist_key") == "hot artist").count() == tracks.where(
+        F.col("artist_key") == "hot artist").count()
