@@ -8,6 +8,7 @@ restarted alone after a stop, and every rerun replaces its layer whole.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import logging
 import math
@@ -107,14 +108,18 @@ class Warehouse:
     def for_source(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Warehouse":
         """The shared, read-only warehouse for the tables in ``source_dir``.
 
-        It lives under the shared checkpoint folder, in a folder named by a
-        fingerprint of the input files and of this library, so its layers are
-        reused only for exactly those inputs and this code. It is built whole
+        It lives under the shared checkpoint folder, in a folder named by the
+        load day and a fingerprint of the input files and of this library, so
+        its layers are reused only for exactly those inputs, this code and
+        today's load date. It is built whole
         on first use and published in one step, so concurrent runs never see
         a half-written layer.
         """
         tag = source_fingerprint(spark, source_dir, ("raw_tracks", "artist_origins"))
-        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{tag}"
+        # The popularity fact records its load date, so a day's queries read
+        # that day's load rather than an older one of the same inputs.
+        load_day = datetime.datetime.now(datetime.timezone.utc).date().isoformat()
+        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{load_day}/{tag}"
         root = _REPLACEMENT_ROOTS.get(root, root)
         return cls(
             spark=spark,
