@@ -154,49 +154,60 @@ def track_request_batches(spark: SparkSession, source_dir: str, n: int | None =
 # Keys and lookups ---------------------------------------------------------------
 
 def artist_name_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct raw artist spelling with its artist key."""
     return silver_plan.artist_name_keys(_raw(spark, source_dir))
 
 
 def origin_lookup_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The origin lookup collapsed to one row per artist key."""
     return silver_plan.origin_lookup_by_key(_origins(spark, source_dir))
 
 
 def artist_key_ambiguity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist keys whose origin lookups disagree on registry id, country or area."""
     return profiling.artist_key_ambiguity(_origins(spark, source_dir))
 
 
 def unused_origin_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collapsed origin lookups whose artist key matches no silver track."""
     wh = _warehouse(spark, source_dir)
     return profiling.unused_origin_lookups(_origins(spark, source_dir), wh.silver())
 
 
 def artist_keys_without_featuring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw artist spelling with its key and the key cut before a featured guest."""
     return profiling.artist_keys_without_featuring(_raw(spark, source_dir))
 
 
 # Gold tables ----------------------------------------------------------------------
 
 def dim_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gold dim_genre: distinct non-NULL genre labels (exact text), keyed 1..N in code-point order."""
     return _warehouse(spark, source_dir).gold("dim_genre")
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gold dim_time: distinct non-NULL years with their decade, keyed 1..N by year."""
     return _warehouse(spark, source_dir).gold("dim_time")
 
 
 def dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gold dim_region: distinct (country, area) pairs with at least one known, NULL being a value."""
     return _warehouse(spark, source_dir).gold("dim_region")
 
 
 def dim_artist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gold dim_artist: one row per non-NULL artist key, with a display name, registry id and region."""
     return _warehouse(spark, source_dir).gold("dim_artist")
 
 
 def fact_track(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gold fact_track: each matched track with surrogate keys; a NULL natural key gives a NULL key."""
     return _warehouse(spark, source_dir).gold("fact_track")
 
 
 def fact_track_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gold fact_track_popularity: popularity per track, two empty audience columns and the load date."""
     return _warehouse(spark, source_dir).gold("fact_track_popularity")
 
 
@@ -211,6 +222,7 @@ def flatten_artist_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def track_search_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per found service track in the latest good response of each batch request."""
     return responses.track_search_hits(_responses(spark, source_dir, "track_responses"))
 
 
@@ -232,16 +244,19 @@ def flatten_feature_responses(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def pending_artist_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw artist names with no status-200 response yet (exact text)."""
     return responses.pending_artist_lookups(_raw(spark, source_dir),
                                             _responses(spark, source_dir, "artist_responses"))
 
 
 def pending_track_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-empty raw track ids not covered by any status-200 batch request."""
     return responses.pending_track_lookups(_raw(spark, source_dir),
                                            _responses(spark, source_dir, "track_responses"))
 
 
 def response_health_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source and status: rows, distinct keys, NULL, unparsable and non-object bodies."""
     logs = {
         "artist": _responses(spark, source_dir, "artist_responses"),
         "track": _responses(spark, source_dir, "track_responses"),
@@ -251,6 +266,7 @@ def response_health_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audio_feature_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per found service track in the latest good response of each batch request."""
     hits = responses.track_search_hits(_responses(spark, source_dir, "track_responses"))
     flat = responses.flatten_feature_responses(hits, _responses(spark, source_dir, "feature_responses"))
     return responses.audio_feature_crosscheck(flat, _warehouse(spark, source_dir).silver())
@@ -259,42 +275,52 @@ def audio_feature_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
 # Profiling ---------------------------------------------------------------------
 
 def unparsable_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per numeric raw column: blank values, unparsable values and (integers) fractional ones."""
     return profiling.unparsable_value_report(_raw(spark, source_dir))
 
 
 def duplicate_track_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Track ids on two or more raw lines, and how those lines disagree."""
     return profiling.duplicate_track_report(_raw(spark, source_dir))
 
 
 def genre_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre labels that differ only by case or surrounding white space."""
     return profiling.genre_label_variants(_warehouse(spark, source_dir).silver())
 
 
 def artist_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist keys shared by several raw spellings, the empty key included."""
     return profiling.artist_key_collisions(_warehouse(spark, source_dir).silver())
 
 
 def same_song_multiple_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(artist key, normalised title) pairs carried by several track ids."""
     return profiling.same_song_multiple_ids(_warehouse(spark, source_dir).silver())
 
 
 def top_unmatched_artists(spark: SparkSession, source_dir: str, n: int = 200) -> DataFrame:
+    """Artist keys with the most tracks and no known origin; ties by key."""
     return profiling.top_unmatched_artists(_warehouse(spark, source_dir).matched(), n)
 
 
 def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every track breaking the silver row contract, with its broken rules in rule order."""
     return quality.contract_violations(_warehouse(spark, source_dir).matched())
 
 
 def origin_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of tracks with a known origin, by match label and by non-NULL country."""
     return quality.origin_coverage(_warehouse(spark, source_dir).matched())
 
 
 def origin_coverage_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per decade (NULL is one row): tracks, matched by label, with a country, label share."""
     return analytics.origin_coverage_by_decade(_warehouse(spark, source_dir).matched())
 
 
 def match_bias_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracks with and without a known origin compared on popularity, features and year."""
     return analytics.match_bias_check(_warehouse(spark, source_dir).matched())
 
 
@@ -305,109 +331,134 @@ def _gold(spark: SparkSession, source_dir: str):
 
 
 def catalogue_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: tracks, artists, genres, regions, year span and origin share."""
     return analytics.catalogue_overview(_gold(spark, source_dir))
 
 
 def feature_popularity_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of each feature with popularity, NULLs dropped pair by pair."""
     return analytics.feature_popularity_correlations(_gold(spark, source_dir))
 
 
 def track_popularity_pairs(spark: SparkSession, source_dir: str, feature: str = "danceability") -> DataFrame:
+    """(track_sk, x = feature, y = popularity) for tracks with both values."""
     return analytics.track_popularity_pairs(_gold(spark, source_dir), feature)
 
 
 def popularity_scatter_sample(spark: SparkSession, source_dir: str, feature: str = "danceability",
                               n: int = 5000, seed: int = 42) -> DataFrame:
+    """A uniform random sample of exactly min(n, eligible) (x, y) pairs; repeatable by seed."""
     return analytics.popularity_scatter_sample(_gold(spark, source_dir), feature, n, seed)
 
 
 def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation and pair count for every feature pair (a before b)."""
     return analytics.feature_correlation_matrix(_gold(spark, source_dir))
 
 
 def popularity_band_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean features per ten-point popularity band (100 joins band 90)."""
     return analytics.popularity_band_profile(_gold(spark, source_dir))
 
 
 def yearly_feature_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of each chosen feature per release year, in ascending year."""
     return analytics.yearly_feature_means(_gold(spark, source_dir))
 
 
 def yearly_feature_means_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly means as (year, feature, mean) rows; NULL means are kept."""
     return analytics.yearly_feature_means_long(_gold(spark, source_dir))
 
 
 def decade_feature_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Track count and mean of each feature per release decade."""
     return analytics.decade_feature_means(_gold(spark, source_dir))
 
 
 def yearly_popularity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: tracks, rated tracks, mean popularity and share of zero popularity."""
     return analytics.yearly_popularity_trend(_gold(spark, source_dir))
 
 
 def distinct_artists_by_year_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracks (exact) and distinct artists (HyperLogLog++ estimate) per year."""
     return analytics.distinct_artists_by_year_approx(_gold(spark, source_dir))
 
 
 def country_feature_signature(spark: SparkSession, source_dir: str, feature: str = "danceability",
                               top: int = 10, min_tracks: int = 30) -> DataFrame:
+    """Count and mean of one feature for the largest countries with at least ``min_tracks``."""
     return analytics.country_feature_signature(_gold(spark, source_dir), feature, top, min_tracks)
 
 
 def country_profile(spark: SparkSession, source_dir: str, top: int = 10, min_tracks: int = 30) -> DataFrame:
+    """All six feature means for the largest countries with at least ``min_tracks``."""
     return analytics.country_profile(_gold(spark, source_dir), top, min_tracks)
 
 
 def country_genre_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracks per (country, genre) and each genre's share of its country's tracks."""
     return analytics.country_genre_mix(_gold(spark, source_dir))
 
 
 def genre_feature_means(spark: SparkSession, source_dir: str, feature: str = "danceability",
                         top: int = 15) -> DataFrame:
+    """Count and mean of one feature for the ``top`` genres by track count, sorted by mean."""
     return analytics.genre_feature_means(_gold(spark, source_dir), feature, top)
 
 
 def genre_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of all six features for the ``top`` genres by track count."""
     return analytics.genre_profile(_gold(spark, source_dir))
 
 
 def genre_profile_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The genre profile scaled per feature to [0, 1] across its genres."""
     return analytics.genre_profile_normalized(_gold(spark, source_dir))
 
 
 def genre_feature_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per top genre and feature: non-NULL count, mean and sample standard deviation."""
     return analytics.genre_feature_dispersion(_gold(spark, source_dir))
 
 
 def feature_correlations_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature-popularity correlations within each of the ``top`` genres; undefined ones omitted."""
     return analytics.feature_correlations_by_genre(_gold(spark, source_dir))
 
 
 def yearly_genre_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each top genre's share of every year's tracks (share of all genres that year)."""
     return analytics.yearly_genre_share(_gold(spark, source_dir))
 
 
 def popularity_quantiles_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre: rated track count and approximate popularity quartiles and 90th percentile."""
     return analytics.popularity_quantiles_by_genre(_gold(spark, source_dir))
 
 
 def top_tracks_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` most popular tracks of every genre, ties by track_sk."""
     return analytics.top_tracks_per_genre(_gold(spark, source_dir))
 
 
 def artist_catalogue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per artist: tracks, mean popularity, first and last year, distinct genres."""
     return analytics.artist_catalogue_summary(_gold(spark, source_dir))
 
 
 # Models ------------------------------------------------------------------------------
 
 def popularity_linear_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """OLS of popularity on an intercept and the features: one row per term."""
     from cadenza.plans import models
 
     return models.popularity_linear_model(_gold(spark, source_dir))
 
 
 def genre_audio_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the six audio features predict genre, measured on held-out tracks."""
     from cadenza.plans import models
 
     return models.genre_audio_classifier(_gold(spark, source_dir))
@@ -416,14 +467,17 @@ def genre_audio_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 # Further views ---------------------------------------------------------------------
 
 def origin_coverage_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre label (NULL is one row): tracks, matched by label, with a country, label share."""
     return analytics.origin_coverage_by_genre(_warehouse(spark, source_dir).matched())
 
 
 def country_popularity(spark: SparkSession, source_dir: str, min_tracks: int = 30) -> DataFrame:
+    """Per artist country with at least ``min_tracks`` tracks: tracks, rated tracks, mean popularity."""
     return analytics.country_popularity(_gold(spark, source_dir), min_tracks)
 
 
 def lookup_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per response log: requests, keys, answered and retried keys, attempts, delay to success."""
     logs = {
         "artist": _responses(spark, source_dir, "artist_responses"),
         "track": _responses(spark, source_dir, "track_responses"),
