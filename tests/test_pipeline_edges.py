@@ -213,3 +213,25 @@ def test_contract_schema_check(spark, scratch):
     assert quality.contract_schema_problems(matched) == []
     broken = matched.withColumn("popularity", F.col("popularity").cast("string")).drop("genre")
     assert quality.contract_schema_problems(broken) == ["popularity: string, expected int", "genre: missing"]
+
+
+def test_empty_origins_file_gives_no_matches(spark, scratch):
+    from cadenza.plans.warehouse import Warehouse
+    from tests.builders import raw_lines
+    from cadenza.sources.sinks import write_parquet
+
+    write_parquet(raw_lines(spark, [{"track_id": "x"}, {"track_id": "y", "artist_name": "Other"}]),
+                  f"{scratch}/in/raw_tracks.parquet")
+    open(f"{scratch}/artists.jsonl", "w").close()
+    wh = Warehouse(spark, root=f"{scratch}/wh", raw_tracks=f"{scratch}/in/raw_tracks.parquet",
+                   origins=f"{scratch}/artists.jsonl")
+    report = stages.full_refresh(wh).first()
+    assert report["passed"] and report["dim_region_rows"] == 0
+    assert {r[0] for r in wh.read_matched().select("match_method").collect()} == {"no_match"}
+
+
+def test_extract_stage_with_uncapped_artist_worklist(spark, scratch):
+    lines = [{"track_id": f"t{i}", "artist_name": f"Artist {i % 250}"} for i in range(600)]
+    wh = warehouse(spark, scratch, lines, origins=None)
+    out = {r["artifact"]: r["rows"] for r in stages.extract_stage(wh, artist_n=None).collect()}
+    assert out == {"bronze": 600, "artist_worklist": 250, "track_batches": 13}
