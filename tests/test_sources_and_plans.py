@@ -40,9 +40,13 @@ def test_optional_origins_missing_or_empty(spark, scratch):
 
 
 def test_no_python_on_the_data_path(spark, data_root):
+    import inspect
+
     folder = f"{data_root}/sf0.001"
-    for name in ("clean_tracks_silver", "match_track_origins", "fact_track", "genre_feature_means",
-                 "flatten_artist_responses", "unparsable_value_report", "top_tracks_per_genre"):
+    names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+             if not n.startswith("_") and f.__module__ == jobs.__name__]
+    assert len(names) >= 70
+    for name in names:
         plan = _plan(getattr(jobs, name)(spark, folder))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
