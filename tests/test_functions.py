@@ -81,3 +81,41 @@ def test_key_folding_equals_strip_then_lower_for_every_character(spark):
     df = spark.createDataFrame(rows, "name string")
     differing = df.where(~artist_key("name").eqNullSafe(reference(F.col("name"))))
     assert differing.count() == 0
+
+
+def _reference_double(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def _reference_int(text):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    d = _reference_double(text)
+    if d is None or abs(d) > 2 ** 32:
+        return None
+    r = int(Decimal(d).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    return r if -(2 ** 31) <= r < 2 ** 31 else None
+
+
+def test_lenient_numbers_match_a_plain_python_reading(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = "0123456789+-.eE ,nNaI\t"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 10))) for _ in range(3000)]
+    texts += [f"{rng.uniform(-1e6, 1e6):.{rng.randint(0, 6)}f}" for _ in range(1000)]
+    texts += [f"{rng.randint(-300, 300)}.5" for _ in range(200)] + ["2147483647.4", "2147483647.5", "1e308", "1e309"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select("v", lenient_double("v").alias("d"), lenient_int("v").alias("i")).collect()
+    for r in rows:
+        assert r["d"] == _reference_double(r["v"]), r["v"]
+        assert r["i"] == _reference_int(r["v"]), r["v"]
