@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 BRACKET_SPAN = r"(?d)[(\[].*?[)\]]"
 # Any run of characters outside lower-case Latin letters and digits.
 NON_ALNUM_RUN = r"[^a-z0-9]+"
-# Any combining mark (what remains of an accent after decomposition).
-COMBINING_MARK = r"\p{M}"
 # A whole word naming a featured guest, and everything after it.
 FEATURING_TAIL = r"(^| )(feat|ft|featuring)( .*)?$"
 
@@ -45,18 +43,32 @@ def accent_folding_map() -> tuple[str, str]:
     return "".join(sources), "".join(targets)
 
 
+@lru_cache(maxsize=1)
+def combining_marks() -> str:
+    """Every combining mark (general category M) in the Unicode database.
+
+    Taken from the same database as :func:`accent_folding_map`, so folding
+    and mark removal always agree on which characters are accents.
+    """
+    return "".join(chr(cp) for cp in range(0x110000) if unicodedata.category(chr(cp)).startswith("M"))
+
+
 def strip_accents(col: Column) -> Column:
-    """Canonically decompose and drop combining marks; undecomposable letters stay."""
+    """Canonically decompose and drop combining marks; undecomposable letters stay.
+
+    One ``translate``: folded characters map to their base letter, and the
+    marks, listed last with no replacement, are deleted.
+    """
     sources, targets = accent_folding_map()
-    return F.regexp_replace(F.translate(col, sources, targets), COMBINING_MARK, "")
+    return F.translate(col, sources + combining_marks(), targets)
 
 
 @lru_cache(maxsize=1)
 def key_folding_map() -> tuple[str, str]:
     """The accent folding map with every target lower-cased, plus A-Z to a-z.
 
-    One ``translate`` with this map, then deleting combining marks, gives the
-    same key as stripping accents and then lower-casing: only ASCII letters
+    One ``translate`` with this map (which also deletes combining marks) gives
+    the same key as stripping accents and then lower-casing: only ASCII letters
     and digits survive into a key, and the only characters outside ASCII
     whose lower case is ASCII (the Kelvin sign, capital I with dot) are
     already folded by decomposition. It also avoids Spark's full Unicode
@@ -64,7 +76,8 @@ def key_folding_map() -> tuple[str, str]:
     """
     sources, targets = accent_folding_map()
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return sources + upper, targets.lower() + upper.lower()
+    # Marks come last with no replacement, so translate deletes them.
+    return sources + upper + combining_marks(), targets.lower() + upper.lower()
 
 
 def name_key(col: Column) -> Column:
@@ -76,7 +89,7 @@ def name_key(col: Column) -> Column:
     is itself.
     """
     sources, targets = key_folding_map()
-    folded = F.regexp_replace(F.translate(col, sources, targets), COMBINING_MARK, "")
+    folded = F.translate(col, sources, targets)
     unbracketed = F.regexp_replace(folded, BRACKET_SPAN, " ")
     return F.trim(F.regexp_replace(unbracketed, NON_ALNUM_RUN, " "))
 

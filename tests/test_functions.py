@@ -119,3 +119,28 @@ def test_lenient_numbers_match_a_plain_python_reading(spark):
     for r in rows:
         assert r["d"] == _reference_double(r["v"]), r["v"]
         assert r["i"] == _reference_int(r["v"]), r["v"]
+
+
+def _reference_key(name):
+    import re
+    import unicodedata
+
+    if name is None:
+        return None
+    decomposed = unicodedata.normalize("NFD", name)
+    s = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).lower()
+    s = re.sub(r"[(\[][^\n]*?[)\]]", " ", s)
+    return re.sub(r"[^a-z0-9]+", " ", s).strip(" ")
+
+
+def test_artist_key_matches_a_plain_python_reading(spark):
+    import random
+
+    rng = random.Random(5)
+    pieces = list("abcXYZ019 ()[]-_/.!\n\t") + ["é", "Ö", "ñ", "Å", "ø", "ß", "İ", "K", "́",
+                                               "̈", "宇", "ﬁ", "Ǆ", "ǅ", "한", "ά", "Ⅻ", "①"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    texts += [f"x{chr(cp)}y ({chr(cp)}) {chr(cp)}" for cp in range(0x80, 0x3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "name string")
+    for r in df.select("name", artist_key("name").alias("k")).collect():
+        assert r["k"] == _reference_key(r["name"]), repr(r["name"])
