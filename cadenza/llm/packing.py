@@ -11,8 +11,10 @@ the work is linear in the number of possible cuts.
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,42 +36,69 @@ SCHEMA = (
 )
 
 
+#: A full stop or comma that ends a word. Special tokens, which start with "<", are told apart by case.
+_LONE_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
+
+
 class WordTokenizer:
     """Token ids of whole texts, with the ids of known words kept.
 
-    A tokenizer that ignores white space gives a text the ids of its words in
-    turn, so each different word is encoded once. Other tokenizers encode the
-    whole text.
+    A tokenizer that ignores white space and case gives a text the ids of its words in
+    turn, so each different word is encoded once. New words are encoded many at a
+    time, with a separator between them that has one id. Other tokenizers encode
+    the whole text.
     """
 
-    def __init__(self, path: str, size: int = 200_000):
+    SEPARATOR = "\x01"
+
+    def __init__(self, path: str, size: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.size = Tokenizer.from_file(path), size
         self.known: dict[bytes, bytes] = {}
-        probe = self._encode(["an  end.\nof", "an", "end.", "of"])
-        self.by_word = probe[0] == b"".join(probe[1:])
+        mark, *probe = self._encode([self.SEPARATOR, "an  End.\nof", "an", "end", ".", "of"])
+        self.by_word = len(mark) == 4 and probe[0] == b"".join(probe[1:])
+        self.mark = int.from_bytes(mark[:4], "little")
         self.sentence_ends = np.array(sorted({e.ids[-1] for e in self._batch(["a.", "a!", "a?"])}), np.uint32)
 
     def _batch(self, texts: list[str]):
-        return self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._batch(texts)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Keep the ids of new words."""
+        mark = self.SEPARATOR.encode()
+        for word in [w for w in words if mark in w]:
+            self.known[word] = self._encode([word.decode()])[0]
+        words = [w for w in words if mark not in w]
+        between = b" %b " % mark
+        for first in range(0, len(words), 1000):
+            part = words[first : first + 1000]
+            ids = np.array(self._batch([between.join(part).decode()])[0].ids, "<u4")
+            ends = [*(4 * np.flatnonzero(ids == self.mark)).tolist(), 4 * len(ids)]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.known[word] = data[start:end]
+                start = end + 4
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if not self.by_word:
             return self._encode([t.decode() for t in texts])
         if len(self.known) > self.size:
             self.known.clear()
-        split = [t.split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._encode([w.decode() for w in new])))
+        split = [_LONE_MARK.sub(rb" \1", t if b"<" in t else t.lower()).split() for t in texts]
+        self._learn(list(set().union(*split) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+#: One for each Python worker, which runs many tasks.
+shared_tokenizer = lru_cache(1)(WordTokenizer)
+
+
 def cut_points(
     ids: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray, gap: int = LONGEST_GAP
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +217,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Data
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         stream = _Stream(tokenizer.sentence_ends, capacity, TaskContext.get().partitionId() << 40)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
