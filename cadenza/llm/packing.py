@@ -95,8 +95,10 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-#: One for each Python worker, which runs many tasks.
-shared_tokenizer = lru_cache(1)(WordTokenizer)
+@lru_cache(1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, which runs many tasks."""
+    return WordTokenizer(path)
 
 
 def cut_points(
