@@ -36,8 +36,18 @@ SCHEMA = (
 )
 
 
-#: A full stop or comma that ends a word. Special tokens, which start with "<", are told apart by case.
-_LONE_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
+#: A full stop or comma right after anything but a letter or digit (those of Latin-1 in UTF-8 included).
+_AFTER_MARK = re.compile(rb"(?:[^a-z0-9\s\x80-\xbf]|[^\xc3][\x80-\xbf]|\xc3[\x97\xb7])[.,]\s")
+
+
+def _split(text: bytes) -> list[bytes]:
+    """Words of a text in lower case, with the stops and commas that end them apart where that is safe."""
+    if b"<" in text:  # special tokens are told apart by case
+        return text.split()
+    text = text.lower()
+    if not _AFTER_MARK.search(text):
+        text = text.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" . ")
+    return text.split()
 
 
 class WordTokenizer:
@@ -90,7 +100,7 @@ class WordTokenizer:
             return self._encode([t.decode() for t in texts])
         if len(self.known) > self.size:
             self.known.clear()
-        split = [_LONE_MARK.sub(rb" \1", t if b"<" in t else t.lower()).split() for t in texts]
+        split = [_split(t) for t in texts]
         self._learn(list(set().union(*split) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
