@@ -36,18 +36,8 @@ SCHEMA = (
 )
 
 
-#: A full stop or comma right after anything but a letter or digit (those of Latin-1 in UTF-8 included).
-_AFTER_MARK = re.compile(rb"(?:[^a-z0-9\s\x80-\xbf]|[^\xc3][\x80-\xbf]|\xc3[\x97\xb7])[.,]\s")
-
-
-def _split(text: bytes) -> list[bytes]:
-    """Words of a text in lower case, with the stops and commas that end them apart where that is safe."""
-    if b"<" in text:  # special tokens are told apart by case
-        return text.split()
-    text = text.lower()
-    if not _AFTER_MARK.search(text):
-        text = text.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" . ")
-    return text.split()
+#: A full stop or comma that ends a word. Special tokens, which start with "<", are told apart by case.
+_LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
 
 
 class WordTokenizer:
@@ -70,6 +60,7 @@ class WordTokenizer:
         mark, *probe = self._encode([self.SEPARATOR, "an  End.\nof", "an", "end", ".", "of"])
         self.by_word = len(mark) == 4 and probe[0] == b"".join(probe[1:])
         self.mark = int.from_bytes(mark[:4], "little")
+        self.direct = self._of_letters(b"understanding") == self._encode(["understanding"])[0]
         self.sentence_ends = np.array(sorted({e.ids[-1] for e in self._batch(["a.", "a!", "a?"])}), np.uint32)
 
     def _batch(self, texts: list[str]):
@@ -78,8 +69,16 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._batch(texts)]
 
+    def _of_letters(self, word: bytes) -> bytes:
+        """Ids of a word of small ASCII letters, which needs no normalising."""
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+
     def _learn(self, words: list[bytes]) -> None:
         """Keep the ids of new words."""
+        if self.direct:
+            letters = [w for w in words if w.isalpha() and w.islower()]
+            self.known.update(zip(letters, map(self._of_letters, letters)))
+            words = [w for w in words if w not in self.known]
         mark = self.SEPARATOR.encode()
         for word in [w for w in words if mark in w]:
             self.known[word] = self._encode([word.decode()])[0]
@@ -100,7 +99,7 @@ class WordTokenizer:
             return self._encode([t.decode() for t in texts])
         if len(self.known) > self.size:
             self.known.clear()
-        split = [_split(t) for t in texts]
+        split = [_LAST_MARK.sub(rb" \1", t if b"<" in t else t.lower()).split() for t in texts]
         self._learn(list(set().union(*split) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
