@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CONTROL = r"/?s>|<?/?SYS>>|/?INST\]|/?ROLE\]|/TURN\]"
+_CONTROL = r"/?s>|</?SYS>>|/?INST\]|/?ROLE\]|/TURN\]"
 _TO_ESCAPE = rf"([<\[])(\\*)(?={_CONTROL})"
 _ESCAPED = rf"([<\[])\\(\\*)(?={_CONTROL})"
 _TURN = (

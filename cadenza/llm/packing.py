@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
 #: Penalties in tokens of padding.
-SENTENCE_CUT, WORD_CUT = 2, 16
+SENTENCE_CUT, WORD_CUT = 1, 4
 #: Where no sentence ends for so many tokens, cuts between words are possible.
-LONGEST_GAP = 128
+LONGEST_GAP = 16
 #: Tokens planned at a time; what follows the last full sequence is carried on.
 PLANNED = 1 << 20
 
@@ -126,14 +127,17 @@ def cut_points(
     return at, penalty[at]
 
 
-def plan(at: np.ndarray, penalty: np.ndarray, capacity: int = CAPACITY) -> list[int]:
+def plan(
+    at: np.ndarray, penalty: np.ndarray, capacity: int = CAPACITY, rest: Callable[[int], float] | None = None
+) -> list[int]:
     """The cheapest cuts from the first to the last possible one, both included.
 
     cost(j) = penalty(j) + min over i within reach of cost(i) + capacity - (at[j] - at[i]),
     where the minimum of cost(i) + at[i] is the head of a queue kept in ascending order.
+    ``rest`` gives what the last sequence costs by its length; by default its padding.
     """
     at, penalty = at.tolist(), penalty.tolist()
-    queue, back = deque([(at[0], at[0], 0)]), [0] * len(at)
+    queue, back, values = deque([(at[0], at[0], 0)]), [0] * len(at), [at[0]]
     for j in range(1, len(at)):
         here = at[j]
         while queue[0][1] < here - capacity:
@@ -143,28 +147,31 @@ def plan(at: np.ndarray, penalty: np.ndarray, capacity: int = CAPACITY) -> list[
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, here, j))
-    cuts = [len(at) - 1]
+        values.append(value)
+    last = len(at) - 1
+    if rest and last:
+        near = range(bisect_left(at, at[last] - capacity), last)
+        back[last] = min(near, key=lambda i: values[i] - at[i] + rest(at[last] - at[i]))
+    cuts = [last]
     while cuts[-1]:
         cuts.append(back[cuts[-1]])
     return [at[k] for k in reversed(cuts)]
 
 
-def last_cuts(start: int, end: int, capacity: int = CAPACITY) -> list[int]:
-    """Cuts of the last, partly filled sequence.
+@lru_cache(CAPACITY)
+def last_lengths(tokens: int, capacity: int = CAPACITY) -> tuple[int, list[int]]:
+    """Cost and lengths of the sequences that take the last ``tokens``, fewer than fill one.
 
     A sequence as long as a power of two needs no padding, so as many leading
     powers are cut off as cost less, at a word cut each, than the padding they save.
     """
-    rest, cuts, best = end - start, [], (capacity - (end - start), 0)
-    if rest in (0, capacity):
-        return [end]
-    while rest:
-        power = 1 << (rest.bit_length() - 1)
-        rest -= power
-        cuts.append(end - rest)
-        padding = capacity - rest if rest else 0
-        best = min(best, ((len(cuts) - (not rest)) * WORD_CUT + padding, len(cuts)))
-    return [*cuts[: best[1]], *([end] if not best[1] or cuts[best[1] - 1] != end else [])]
+    best, powers, left = (capacity - tokens, [tokens]), [], tokens
+    while left:
+        powers.append(1 << (left.bit_length() - 1))
+        left -= powers[-1]
+        lengths = [*powers, left] if left else powers.copy()
+        best = min(best, ((len(lengths) - 1) * WORD_CUT + (capacity - left if left else 0), lengths))
+    return best
 
 
 class _Stream:
@@ -185,9 +192,12 @@ class _Stream:
         data = b"".join(d[3] for d in self.docs)
         ids = np.frombuffer(data, "<u4")
         gap = min(LONGEST_GAP, self.capacity)
-        cuts = plan(*cut_points(ids, ends, self.sentence_ends, gap), self.capacity) if len(ids) else [0]
+        cost = (lambda n: last_lengths(n, self.capacity)[0]) if last else (lambda n: 0)
+        cuts = plan(*cut_points(ids, ends, self.sentence_ends, gap), self.capacity, cost) if len(ids) else [0]
         if len(cuts) > 1:
-            cuts = cuts[:-1] + (last_cuts(cuts[-2], cuts[-1], self.capacity) if last else [])
+            end = cuts.pop()
+            if last:
+                cuts += np.cumsum([cuts[-1], *last_lengths(end - cuts[-1], self.capacity)[1]]).tolist()[1:]
         cuts = np.array(cuts)
         edges = np.union1d(cuts, ends[ends <= cuts[-1]])
         starts, lengths = edges[:-1], np.diff(edges)
