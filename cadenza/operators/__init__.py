@@ -6,9 +6,9 @@ from cadenza.operators.keys import dense_keys
 from cadenza.operators.ordering import asc_nulls_last_key, desc_nulls_last_key, first_by
 from cadenza.operators.sampling import seeded_sample
 from cadenza.operators.stats import least_squares, pair_count, pearson
-from cadenza.operators.topk import largest, top_n
+from cadenza.operators.topk import largest
 
 __all__ = [
     "asc_nulls_last_key", "dense_keys", "desc_nulls_last_key", "first_by", "keep_first_per_key",
-    "largest", "least_squares", "lookup_join", "pair_count", "pearson", "seeded_sample", "top_n",
+    "largest", "least_squares", "lookup_join", "pair_count", "pearson", "seeded_sample",
 ]

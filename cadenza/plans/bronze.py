@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cadenza import schemas
 from cadenza.functions.numbers import decade_of, finite, parse_decimal, round_to_int
 from cadenza.operators.keys import dense_keys
-from cadenza.operators.topk import top_n
 
 
 def to_bronze(raw: DataFrame) -> DataFrame:
@@ -36,19 +35,21 @@ def partition_counts(bronze: DataFrame) -> DataFrame:
 
 def first_lines(raw: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` lines with the smallest row_index, all 20 source columns."""
-    return top_n(raw.select(*schemas.RAW_COLUMNS), [F.col("row_index")], n)
+    return raw.select(*schemas.RAW_COLUMNS).orderBy("row_index").limit(n)
 
 
 def artist_worklist(tracks: DataFrame, n: int | None = 200) -> DataFrame:
     """Up to ``n`` distinct raw artist names in code-point order; ``None`` lifts the cap."""
     names = tracks.where(F.col("artist_name").isNotNull()).select("artist_name").distinct()
-    return names.orderBy("artist_name") if n is None else top_n(names, [F.col("artist_name")], n)
+    names = names.orderBy("artist_name")
+    return names if n is None else names.limit(n)
 
 
 def track_worklist(tracks: DataFrame, n: int | None = 500) -> DataFrame:
     """The first ``n`` non-NULL track ids in id order, repeats kept."""
     ids = tracks.where(F.col("track_id").isNotNull()).select("track_id")
-    return ids.orderBy("track_id") if n is None else top_n(ids, [F.col("track_id")], n)
+    ids = ids.orderBy("track_id")
+    return ids if n is None else ids.limit(n)
 
 
 def request_batches(worklist: DataFrame, size: int = 40) -> DataFrame:

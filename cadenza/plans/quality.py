@@ -150,9 +150,10 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose non-NULL ``key`` has no dimension row."""
-    keys = fact.where(F.col(key).isNotNull()).select(key)
-    return keys.join(dim.select(key), key, "left_anti")
+    """How many fact rows have a non-NULL ``key`` without a dimension row, counted per key first."""
+    keys = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    missing = keys.join(dim.select(key), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias(f"orphan_{key.removesuffix('_sk')}"))
 
 
 def gold_load_report(gold: dict[str, DataFrame]) -> DataFrame:
@@ -178,9 +179,9 @@ def gold_load_report(gold: dict[str, DataFrame]) -> DataFrame:
         count_of(gold["dim_artist"], "dim_artist_rows"),
         fact_checks,
         count_of(gold["fact_track_popularity"], "fact_popularity_rows"),
-        count_of(_orphans(fact, gold["dim_artist"], "artist_sk"), "orphan_artist"),
-        count_of(_orphans(fact, gold["dim_genre"], "genre_sk"), "orphan_genre"),
-        count_of(_orphans(fact, gold["dim_time"], "time_sk"), "orphan_time"),
+        _orphans(fact, gold["dim_artist"], "artist_sk"),
+        _orphans(fact, gold["dim_genre"], "genre_sk"),
+        _orphans(fact, gold["dim_time"], "time_sk"),
     ]
     row = parts[0]
     for p in parts[1:]:

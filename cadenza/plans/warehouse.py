@@ -224,9 +224,17 @@ class Warehouse:
     def _bucketed_fact(self, table: str) -> DataFrame:
         """A stored fact as its bucketed table, declared over its files if this session lacks it."""
         name = f"{self.catalog_database}.{table}"
-        if not self.spark.catalog.tableExists(name):
-            path = self.gold_path(table)
-            buckets = self.spark.read.json(self.path("gold", "_fact_layout")).first()["buckets"]
+        path = self.gold_path(table)
+        buckets = self.spark.read.json(self.path("gold", "_fact_layout")).first()["buckets"]
+        declared = self.spark.catalog.tableExists(name)
+        if declared:
+            about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
+            if about is None or int(about["data_type"]) != buckets:
+                # Another session replaced the files with another layout. The table is
+                # external, so dropping its declaration leaves the files.
+                self.spark.sql(f"DROP TABLE {name}")
+                declared = False
+        if not declared:
             schema = self.spark.read.parquet(path).schema
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self._ensure_database()

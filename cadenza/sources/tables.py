@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadenza import schemas
@@ -15,7 +18,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def _format_of(path: str) -> str:
-    lowered = path.lower().rstrip("/")
+    lowered = re.sub(r"[.](gz|bz2|zst|lz4|snappy)$", "", path.lower().rstrip("/"))
     if lowered.endswith(".csv"):
         return "csv"
     if lowered.endswith((".jsonl", ".json", ".ndjson")):
@@ -29,16 +32,21 @@ def read_raw_tracks_csv(spark: SparkSession, path: str, multiline: bool = True)
     Doubled quotes inside quoted fields are escapes. ``multiline`` lets a
     quoted title hold line breaks; it also stops Spark from splitting one
     file across tasks, so turn it off for large files known to be single-line.
-    The unnamed first column is read as ``row_index``. A missing file is an error.
+    Columns are found by their header names, in any order; the unnamed one is
+    ``row_index``. A missing file or column is an error.
     """
-    return (
-        spark.read.schema(schemas.RAW_TRACKS)
+    lines = (
+        spark.read
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    unnamed = [c for c in lines.columns if re.fullmatch(r"_c[0-9]+", c)]
+    if "row_index" not in lines.columns and len(unnamed) == 1:
+        lines = lines.withColumnRenamed(unnamed[0], "row_index")
+    return lines.select(*(F.col(f.name).cast(f.dataType) for f in schemas.RAW_TRACKS.fields))
 
 
 def read_raw_tracks(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

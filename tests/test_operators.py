@@ -69,15 +69,26 @@ def test_seeded_sample_is_exact_and_repeatable(spark):
     assert abs(mean - 49.5) < 4 * np.std(np.arange(100)) / np.sqrt(500)
 
 
-def test_top_n_tree_equals_plain_limit(spark):
-    from cadenza.operators import top_n
-
-    df = spark.range(0, 20000).select((F.col("id") * 7919 % 20000).cast("string").alias("k")).repartition(60)
-    plain = [r["k"] for r in df.orderBy("k").limit(37).collect()]
-    tree = [r["k"] for r in top_n(df, [F.col("k")], 37, fan_in=8).collect()]
-    assert tree == plain
-    plan = top_n(df, [F.col("k")], 37, fan_in=8)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+def test_large_samples_sort_only_rows_below_a_bound(spark):
+    df = spark.range(0, 60_000, numPartitions=40).select(F.col("id").alias("k"))
+    sample = seeded_sample(df, 5000, 3, ["k"])
+    order = F.xxhash64(F.lit(3), "k")
+    assert {r.k for r in sample.collect()} == {r.k for r in df.orderBy(order).limit(5000).collect()}
+    assert "Filter" in sample._jdf.queryExecution().executedPlan().toString()
+    # A key that repeats leaves fewer rows below the bound than expected; the sample is full all the same.
+    same = spark.range(0, 2000).select(F.lit(1).alias("k"))
+    assert seeded_sample(same, 500, 3, ["k"]).count() == 500
+
+
+def test_building_a_worklist_runs_nothing(spark):
+    from cadenza.plans.bronze import artist_worklist
+
+    @F.udf("string")
+    def fails(_):
+        raise AssertionError("evaluated")
+
+    names = spark.range(10).select(fails("id").alias("artist_name"))
+    assert artist_worklist(names, 5).columns == ["artist_name"]
 
 
 def test_lookup_join_salts_hot_keys_and_keeps_rows(spark):
