@@ -51,32 +51,12 @@ def grams_of(word: bytes, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: Counter = Counter()
-        for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)):
-            for size in range(1, LONGEST_GRAM + 1):
-                for gram in grams_of(word, size):
-                    counts[lang, gram] += n
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([k[0] for k in counts], pa.string()),
-                pa.array([k[1].encode(errors="replace") for k in counts], pa.binary()),
-                pa.array(list(counts.values()), pa.int64()),
-            ],
-            ["lang", "word", "n"],
-        )
-
-
-def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[bytes, np.ndarray]:
-    """Smoothed log frequencies of the ``most`` commonest entries over all languages."""
-    per_language = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
-    table = counts.groupBy("word").agg(*per_language, F.sum("n").alias("total"))
-    rows = table.orderBy(F.desc("total"), "word").limit(most).collect()
-    if not rows:
+def _log_frequencies(counts: dict[bytes, np.ndarray]) -> dict[bytes, np.ndarray]:
+    """Smoothed log frequencies by language."""
+    if not counts:
         return {}
-    n = np.array([r[1:-1] for r in rows], float) + 0.5
-    return dict(zip((bytes(r[0]) for r in rows), np.log(n / n.sum(axis=0)).astype(np.float32)))
+    n = np.array(list(counts.values()), float) + 0.5
+    return dict(zip(counts, np.log(n / n.sum(axis=0)).astype(np.float32)))
 
 
 def train(
@@ -85,19 +65,25 @@ def train(
     """Learn from columns doc_id, text and lang; rows without either text or lang are left out.
 
     ``max_documents`` bounds the sample it learns from, ``max_words`` and
-    ``max_grams`` the entries the model keeps.
+    ``max_grams`` the entries the model keeps. N-grams are counted over the kept words.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     texts = bounded_sample(usable.select("doc_id", "lang", "text"), "doc_id", max_documents)
-    schema = "lang string, word binary, n long"
-    words = texts.select("lang", F.col("text").cast("binary")).mapInArrow(_word_counts, schema)
-    words = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    languages = sorted(r[0] for r in words.select("lang").distinct().collect())
-    return LanguageModel(
-        languages,
-        _log_frequencies(words, languages, max_words),
-        _log_frequencies(words.mapInArrow(_gram_counts, schema), languages, max_grams),
-    )
+    counted = texts.select("lang", F.col("text").cast("binary")).mapInArrow(_word_counts, "lang string, word binary, n long")
+    counted = stored(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    languages = sorted(r[0] for r in counted.select("lang").distinct().collect())
+    columns = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
+    table = counted.groupBy("word").agg(F.sum("n").alias("total"), *columns)
+    rows = table.orderBy(F.desc("total"), "word").limit(max_words).collect()
+    words = {bytes(r[0]): np.array(r[2:], float) for r in rows}
+    grams: dict[bytes, np.ndarray] = {}
+    for word, n in words.items():
+        for size in range(1, LONGEST_GRAM + 1):
+            for gram in grams_of(word, size):
+                key = gram.encode(errors="replace")
+                grams[key] = grams.get(key, 0) + n
+    common = sorted(grams, key=lambda g: (-grams[g].sum(), g))[:max_grams]
+    return LanguageModel(languages, _log_frequencies(words), _log_frequencies({g: grams[g] for g in common}))
 
 
 class _Scorer:
