@@ -11,7 +11,7 @@ the work is linear in the number of possible cuts.
 from __future__ import annotations
 
 import os
-import re
+import struct
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -37,31 +37,40 @@ SCHEMA = (
 )
 
 
-#: A full stop or comma that ends a word. Special tokens, which start with "<", are told apart by case.
-_LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s)")
+#: What may follow a word without changing its ids. Special tokens, which start with "<", are left whole.
+_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "<")
+
+
+def _byte_alphabet() -> dict[int, str]:
+    """The characters by which byte-level tokenizers spell bytes: printable ones stand for themselves."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + n) for n, b in enumerate(others)}
 
 
 class WordTokenizer:
     """Token ids of whole texts, with the ids of known words kept.
 
     A tokenizer that ignores white space and case gives a text the ids of its words in
-    turn, so each different word is encoded once. New words are encoded many at a
-    time, with a separator between them that has one id. Other tokenizers encode
-    the whole text.
+    turn, so each different word is encoded once, and punctuation after a word apart
+    from it. Other new words are encoded many at a time, with a separator between them
+    that has one id. Other tokenizers encode the whole text.
     """
 
     SEPARATOR = "\x01"
 
-    def __init__(self, path: str, size: int = 600_000):
+    def __init__(self, path: str, size: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.size = Tokenizer.from_file(path), size
+        self.model, self.alphabet = self.tokenizer.model, _byte_alphabet()
         self.known: dict[bytes, bytes] = {}
         mark, *probe = self._encode([self.SEPARATOR, "an  End.\nof", "an", "end", ".", "of"])
         self.by_word = len(mark) == 4 and probe[0] == b"".join(probe[1:])
         self.mark = int.from_bytes(mark[:4], "little")
-        self.direct = self._of_letters(b"understanding") == self._encode(["understanding"])[0]
+        samples = ["understanding", "señoríamößà"]
+        self.direct = [self._of_letters(w.encode()) for w in samples] == self._encode(samples)
         self.sentence_ends = np.array(sorted({e.ids[-1] for e in self._batch(["a.", "a!", "a?"])}), np.uint32)
 
     def _batch(self, texts: list[str]):
@@ -71,15 +80,29 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in self._batch(texts)]
 
     def _of_letters(self, word: bytes) -> bytes:
-        """Ids of a word of small ASCII letters, which needs no normalising."""
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+        """Ids of a word of small Latin letters, which needs no normalising."""
+        spelt = word.decode() if word.isascii() else word.decode("latin-1").translate(self.alphabet)
+        ids = [t.id for t in self.model.tokenize(spelt)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Keep the ids of new words."""
+        ended = []
+        for word in words:
+            if word[-1] in _MARKS and b"<" not in word:
+                stem = word.rstrip(_MARKS)
+                if stem and stem.decode().lower()[-1].isalnum():
+                    ended.append((word, stem, word[len(stem) :]))
+        single = words.difference(w for w, _, _ in ended).union(*(e[1:] for e in ended)) - self.known.keys()
         if self.direct:
-            letters = [w for w in words if w.isalpha() and w.islower()]
+            letters = [w for w in single if _is_plain(w)]
             self.known.update(zip(letters, map(self._of_letters, letters)))
-            words = [w for w in words if w not in self.known]
+            single.difference_update(letters)
+        self._learn_together(list(single))
+        for word, stem, marks in ended:
+            self.known[word] = self.known[stem] + self.known[marks]
+
+    def _learn_together(self, words: list[bytes]) -> None:
         mark = self.SEPARATOR.encode()
         for word in [w for w in words if mark in w]:
             self.known[word] = self._encode([word.decode()])[0]
@@ -100,11 +123,19 @@ class WordTokenizer:
             return self._encode([t.decode() for t in texts])
         if len(self.known) > self.size:
             self.known.clear()
-        split = [_LAST_MARK.sub(rb" \1", t if b"<" in t else t.lower()).split() for t in texts]
-        self._learn(list(set().union(*split) - self.known.keys()))
+        split = [(t if b"<" in t else t.lower()).split() for t in texts]
+        self._learn(set().union(*split) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+def _is_plain(word: bytes) -> bool:
+    """Whether a word has only small letters of the Latin-1 range, each one character."""
+    if word.isascii():
+        return word.isalpha() and word.islower()
+    text = word.decode()
+    return text.isalpha() and max(text) <= "\xff" and text == text.lower() and "\xaa" not in text and "\xba" not in text
+
+
 @lru_cache(1)
 def shared_tokenizer(path: str) -> WordTokenizer:
     """One for each Python worker, which runs many tasks."""
