@@ -10,16 +10,20 @@ from the shared warehouse, so no job ever rewrites a layer another job reads.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza import schemas
-from cadenza.plans import analytics, profiling, quality, responses, stages
+from cadenza.plans import analytics, identity, profiling, quality, responses, stages
 from cadenza.plans import bronze as bronze_plan
 from cadenza.plans import silver as silver_plan
 from cadenza.plans.warehouse import Warehouse
-from cadenza.sources.sinks import read_csv_back, write_csv, write_json_lines
+from cadenza.sources.sinks import read_csv_back, write_csv, write_json_lines, write_parquet
 from cadenza.sources.tables import read_artist_origins, read_raw_tracks, read_responses, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The shared, read-only warehouse of these inputs."""
@@ -221,6 +225,28 @@ def flatten_artist_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ARTIST_ORIGINS).json(path)
 
 
+def enrich_tracks_from_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the origin lookup from landed artist responses, match all silver tracks against it; return them."""
+    wh = _run(spark, source_dir)
+    wh.origins = wh.path("lookups", "artist_origins.jsonl")
+    write_json_lines(responses.flatten_artist_responses(_responses(spark, source_dir, "artist_responses")), wh.origins)
+    wh.build_matched()
+    return wh.read_matched()
+
+
+def load_origin_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the usable lines of a delivered lookup as the origin lookup, the broken ones aside; return the former."""
+    wh = _run(spark, source_dir)
+    parsed = wh.path("lookups", "origin_lines")
+    write_parquet(responses.origin_lines(spark.read.parquet(table_path(source_dir, "origin_lines"))), parsed)
+    lines = spark.read.parquet(parsed)
+    log.info("origin lines: %s", {r["state"]: r["count"] for r in lines.groupBy("state").count().collect()})
+    path = wh.path("lookups", "artist_origins.jsonl")
+    write_json_lines(lines.where("state = 'usable'").select(*schemas.ARTIST_ORIGINS.fieldNames()), path)
+    write_parquet(lines.where("state = 'rejected'").select("line"), wh.path("quarantine", "origin_lines"))
+    return spark.read.schema(schemas.ARTIST_ORIGINS).json(path)
+
+
 def track_search_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per found service track in the latest good response of each batch request."""
     return responses.track_search_hits(_responses(spark, source_dir, "track_responses"))
@@ -476,6 +502,19 @@ def country_popularity(spark: SparkSession, source_dir: str, min_tracks: int = 3
     return analytics.country_popularity(_gold(spark, source_dir), min_tracks)
 
 
+def artist_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist keys that the registry knows as one artist, with the group's size and tracks."""
+    recordings = spark.read.parquet(table_path(source_dir, "recordings"))
+    return identity.artist_identity_groups(_warehouse(spark, source_dir).silver(), _origins(spark, source_dir), recordings)
+
+
+def similar_tracks(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tracks that sound most like each track, nearest first."""
+    from cadenza.plans import similar
+
+    return similar.similar_tracks(_warehouse(spark, source_dir).silver(), k)
+
+
 def lookup_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per response log: requests, keys, answered and retried keys, attempts, delay to success."""
     logs = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cadenza import schemas
+from cadenza.sources.tables import NULL_MARKER
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -50,12 +51,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-# A private-use character no catalogue field holds. Reading with it as the NULL
-# marker leaves Spark's parser to map only the unquoted empty field to NULL,
-# so a quoted empty field reads back as ''.
-_READ_NULL_MARKER = "\ue000"
-
-
 def read_csv_back(spark, path: str, schema=schemas.RAW_TRACKS):
     """Read a CSV written by :func:`write_csv` with ``schema``: NULL and '' both survive."""
     return (
@@ -63,7 +58,7 @@ def read_csv_back(spark, path: str, schema=schemas.RAW_TRACKS):
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", _READ_NULL_MARKER)
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .csv(path)
     )

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,12 @@ from pyspark.sql.types import StructType
 from cadenza import schemas
 
 
+# A private-use character no catalogue field holds. Reading with it as the NULL
+# marker leaves Spark's parser to map only the unquoted empty field to NULL,
+# so a quoted empty field reads back as ''.
+NULL_MARKER = "\ue000"
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of input table ``name`` inside a folder of Parquet tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -27,22 +36,25 @@ def _format_of(path: str) -> str:
 
 
 def read_raw_tracks_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Raw catalogue lines from a headed CSV, every field as text.
+    """Raw catalogue lines from one headed CSV file or a folder of them, every field as text.
 
-    Doubled quotes inside quoted fields are escapes. ``multiline`` lets a
-    quoted title hold line breaks; it also stops Spark from splitting one
-    file across tasks, so turn it off for large files known to be single-line.
-    Columns are found by their header names, in any order; the unnamed one is
-    ``row_index``. A missing file or column is an error.
+    Doubled quotes inside quoted fields are escapes, and a quoted empty field is '' rather
+    than NULL. ``multiline`` lets a quoted title hold line breaks; it also stops Spark from
+    splitting one file across tasks, so turn it off for large files known to be single-line.
+    Columns are found by each file's own header, in any order; the unnamed one is
+    ``row_index``, and unknown ones are left out. A missing file or column is an error.
     """
-    lines = (
-        spark.read
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    reader = spark.read.options(header=True, escape='"', multiLine=multiline, nullValue=NULL_MARKER, emptyValue="")
+    with ThreadPoolExecutor(8) as pool:
+        files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+        headers = list(pool.map(lambda f: tuple(reader.csv(f).columns), files))
+    alike = defaultdict(list)
+    for file, header in zip(files, headers):
+        alike[header].append(file)
+    return reduce(DataFrame.unionByName, (_raw_columns(reader.csv(same)) for same in alike.values()))
+
+
+def _raw_columns(lines: DataFrame) -> DataFrame:
     unnamed = [c for c in lines.columns if re.fullmatch(r"_c[0-9]+", c)]
     if "row_index" not in lines.columns and len(unnamed) == 1:
         lines = lines.withColumnRenamed(unnamed[0], "row_index")
