@@ -10,7 +10,9 @@ from the shared warehouse, so no job ever rewrites a layer another job reads.
 
 from __future__ import annotations
 
+import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -210,9 +212,12 @@ def fact_track(spark: SparkSession, source_dir: str) -> DataFrame:
     return _warehouse(spark, source_dir).gold("fact_track")
 
 
-def fact_track_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored gold fact_track_popularity: popularity per track, two empty audience columns and the load date."""
-    return _warehouse(spark, source_dir).gold("fact_track_popularity")
+def fact_track_popularity(spark: SparkSession, source_dir: str, load_date: datetime.date | None = None) -> DataFrame:
+    """Stored gold fact_track_popularity: popularity per track, two empty audience columns and the load date.
+
+    The load date is the session's current date unless given.
+    """
+    return Warehouse.for_source(spark, source_dir, load_date).gold("fact_track_popularity")
 
 
 # Landed responses ---------------------------------------------------------------
@@ -292,7 +297,7 @@ def response_health_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audio_feature_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per found service track in the latest good response of each batch request."""
+    """Per feature, how the lookup service's values differ from the catalogue's for the same tracks."""
     hits = responses.track_search_hits(_responses(spark, source_dir, "track_responses"))
     flat = responses.flatten_feature_responses(hits, _responses(spark, source_dir, "feature_responses"))
     return responses.audio_feature_crosscheck(flat, _warehouse(spark, source_dir).silver())
@@ -387,14 +392,16 @@ def popularity_band_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.popularity_band_profile(_gold(spark, source_dir))
 
 
-def yearly_feature_means(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_feature_means(spark: SparkSession, source_dir: str,
+                         features: Sequence[str] = analytics.DEFAULT_YEARLY_FEATURES) -> DataFrame:
     """Mean of each chosen feature per release year, in ascending year."""
-    return analytics.yearly_feature_means(_gold(spark, source_dir))
+    return analytics.yearly_feature_means(_gold(spark, source_dir), features)
 
 
-def yearly_feature_means_long(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_feature_means_long(spark: SparkSession, source_dir: str,
+                              features: Sequence[str] = analytics.DEFAULT_YEARLY_FEATURES) -> DataFrame:
     """The yearly means as (year, feature, mean) rows; NULL means are kept."""
-    return analytics.yearly_feature_means_long(_gold(spark, source_dir))
+    return analytics.yearly_feature_means_long(_gold(spark, source_dir), features)
 
 
 def decade_feature_means(spark: SparkSession, source_dir: str) -> DataFrame:

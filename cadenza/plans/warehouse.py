@@ -8,7 +8,6 @@ restarted alone after a stop, and every rerun replaces its layer whole.
 
 from __future__ import annotations
 
-import datetime
 import hashlib
 import logging
 import math
@@ -105,27 +104,26 @@ class Warehouse:
     upstream: "Warehouse | None" = None
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Warehouse":
+    def for_source(cls, spark: SparkSession, source_dir: str, snapshot_date: object = None, **kwargs) -> "Warehouse":
         """The shared, read-only warehouse for the tables in ``source_dir``.
 
         It lives under the shared checkpoint folder, in a folder named by the
-        load day and a fingerprint of the input files and of this library, so
+        load date and a fingerprint of the input files and of this library, so
         its layers are reused only for exactly those inputs, this code and
-        today's load date. It is built whole
+        that date (by default the session's current one). It is built whole
         on first use and published in one step, so concurrent runs never see
         a half-written layer.
         """
         tag = source_fingerprint(spark, source_dir, ("raw_tracks", "artist_origins"))
-        # The popularity fact records its load date, so a day's queries read
-        # that day's load rather than an older one of the same inputs.
-        load_day = datetime.datetime.now(datetime.timezone.utc).date().isoformat()
-        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{load_day}/{tag}"
+        load_date = snapshot_date or spark.sql("SELECT current_date()").first()[0]
+        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{load_date}/{tag}"
         root = _REPLACEMENT_ROOTS.get(root, root)
         return cls(
             spark=spark,
             root=root,
             raw_tracks=table_path(source_dir, "raw_tracks"),
             origins=table_path(source_dir, "artist_origins"),
+            snapshot_date=load_date,
             staged=True,
             **kwargs,
         )
@@ -280,7 +278,7 @@ class Warehouse:
             staging.build_silver()
             staging.build_matched()
             staging.write_quality_report(enforce=True)
-            staging.build_gold()
+            staging.build_gold(publish=False)
             staging.write_load_report(enforce=True)
         except Exception:
             staging.forget_tables()
@@ -389,14 +387,14 @@ class Warehouse:
             quality.check_silver_gate(row)
         return row
 
-    def build_gold(self) -> None:
+    def build_gold(self, publish: bool = True) -> None:
         """Build and store the six gold tables from stored matched tracks.
 
         Dimensions are stored first and the facts join the stored dimensions,
         so each table is read from disk with exact size statistics. Both facts
         are bucketed on track_sk with one bucket count, so their join needs no
-        shuffle. Each table is also published as a temporary view under its
-        own name.
+        shuffle. With ``publish``, each table also becomes a temporary view
+        under its own name.
         """
         self._check_writable()
         matched = self.read_matched()
@@ -421,7 +419,8 @@ class Warehouse:
             lambda: self._write_bucketed_fact(fact, "fact_track", buckets),
             lambda: self._write_bucketed_fact(popularity, "fact_track_popularity", buckets),
         )
-        self.publish()
+        if publish:
+            self.publish()
 
     def publish(self) -> None:
         """Register the stored gold tables as temporary views under their own names."""

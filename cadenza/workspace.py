@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 from urllib.parse import urlparse
@@ -141,25 +142,29 @@ def source_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str,
     """A short id for one set of input files read by this code.
 
     Stored layers are reused only for exactly these inputs and this library
-    version. Local inputs contribute their size and modification time; remote
-    ones their Hadoop file status.
+    version. Every file of a table counts with its name, size and modification
+    time, so replacing one part file is noticed.
     """
     h = hashlib.sha1(code_fingerprint().encode())
     h.update(source_dir.rstrip("/").encode())
     for name in tables:
-        path = f"{source_dir.rstrip('/')}/{name}.parquet"
-        local = _local_path(path)
-        if local is not None:
-            if os.path.exists(local):
-                st = os.stat(local)
-                h.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-            else:
-                h.update(f"{name}:missing".encode())
-        else:
-            fs, hpath = _hadoop_fs(spark, path)
-            if fs.exists(hpath):
-                status = fs.getFileStatus(hpath)
-                h.update(f"{name}:{status.getLen()}:{status.getModificationTime()}".encode())
-            else:
-                h.update(f"{name}:missing".encode())
+        files = sorted(_file_states(spark, f"{source_dir.rstrip('/')}/{name}.parquet"))
+        h.update(f"{name}:{files}".encode())
     return h.hexdigest()[:16]
+
+
+def _file_states(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """Name, size and modification time of a file, or of every file below a folder; nothing for a missing path."""
+    local = _local_path(path)
+    if local is not None:
+        for file in [Path(local), *Path(local).rglob("*")]:
+            if file.is_file():
+                about = file.stat()
+                yield str(file), about.st_size, about.st_mtime_ns
+        return
+    fs, hpath = _hadoop_fs(spark, path)
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            about = files.next()
+            yield about.getPath().toString(), about.getLen(), about.getModificationTime()
