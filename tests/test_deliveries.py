@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from tests.builders import raw_lines
+from tests.builders import origin_rows, raw_lines
 
 from cadenza import jobs, schemas
 from cadenza.operators.components import components
@@ -134,3 +135,17 @@ def test_csv_files_with_different_column_orders(spark, scratch):
     write_csv(rows.drop("tempo"), f"{scratch}/files/3")
     with pytest.raises(Exception, match="tempo"):
         read_raw_tracks_csv(spark, f"{scratch}/files")
+
+
+def test_tracks_are_matched_from_landed_responses(spark, scratch):
+    raw_lines(spark, [{"track_id": "x", "artist_name": "Björk"}, {"track_id": "y", "artist_name": "Other"}]).write.parquet(
+        f"{scratch}/raw_tracks.parquet")
+    # Responses made up for this test; the file of known origins must play no part.
+    hit = json.dumps({"count": 1, "artist-list": [{"id": "m1", "name": "Björk", "country": "IS"}]})
+    at = datetime.datetime(2024, 1, 1)
+    logged = [("bjork", at, 200, hit), ("Other", at, 503, None), ("Other", at, 502, "<html>")]
+    spark.createDataFrame(logged, schemas.RESPONSES).write.parquet(f"{scratch}/artist_responses.parquet")
+    origin_rows(spark, [{"artist_name": "Other", "country": "DE"}]).write.parquet(f"{scratch}/artist_origins.parquet")
+    got = {r["track_id"]: (r["country"], r["mb_artist_mbid"], r["match_method"])
+           for r in jobs.enrich_tracks_from_responses(spark, scratch).collect()}
+    assert got == {"x": ("IS", "m1", "mb_artist_key"), "y": (None, None, "no_match")}
