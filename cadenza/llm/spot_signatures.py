@@ -1,9 +1,10 @@
 """Document fingerprints from chains of content words that follow common words.
 
 Every common word (an anchor) and the content words after it form one signature,
-and so does the start of the text. Such chains lie in prose, not in menus or
-banners, so two copies of a text within different page furniture have nearly equal
-sets. The likeness of two documents is the Jaccard similarity of their sets.
+and so does the start of the text. A content word that no such chain reaches starts
+a chain of its own. Every word therefore counts, also in tables, lists and languages
+without anchors, and a change in one place leaves the chains elsewhere as they are.
+The likeness of two documents is the Jaccard similarity of their sets.
 """
 
 from __future__ import annotations
@@ -56,7 +57,12 @@ class Fingerprinter:
         padded = np.concatenate([code[content], np.zeros(CHAIN, np.uint64)])  # chains end with the text
         heads = np.flatnonzero(anchor)
         after = np.concatenate([[0], np.searchsorted(content, heads)])
-        value = np.concatenate([[_MIX], code[heads]])
+        missed = np.ones(len(padded), bool)
+        for k in range(CHAIN):
+            missed[after + k] = False
+        alone = np.flatnonzero(missed[: len(content)])
+        after = np.concatenate([after, alone])
+        value = np.concatenate([[_MIX], code[heads], np.full(len(alone), _MIX)])
         for k in range(CHAIN):
             value = (value ^ (value >> np.uint64(29))) * _MIX + padded[after + k]
         value = (value ^ (value >> np.uint64(32))) * _MIX
