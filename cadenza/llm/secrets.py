@@ -1,8 +1,8 @@
 """Finds credentials in text, with a random forest that sorts out false positives.
 
-A pattern takes every longer run of key-like characters that holds a digit. Most
-such runs are harmless: numbers, addresses, versions, checksums, file names. A
-random forest, trained on labelled findings, decides by the length of the run, its
+A pattern takes every longer run of key-like characters that holds a digit, whatever
+begins like a known kind of key, and any value after a secret's name. Most of these are
+harmless: numbers, addresses, versions, checksums, file names, plain words. A random forest, trained on labelled findings, decides by the length of the run, its
 character transitions, how much of it dictionary words cover, whether it lies in a
 path, and the words before it.
 
@@ -20,13 +20,31 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*[0-9])[A-Za-z0-9_+/.-]{8,}={0,2}"
+_KEY_PREFIX = (
+    r"(?:A[KS]IA|gh[pousr]_|github_pat_|glpat-|[prs]k_(?:live|test)_|sk-|xox[abeoprs]-|AIza|npm_|hf_|SG\.|eyJ)"
+)
+_NAME = (
+    r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|bearer|authorization|credentials?|(?:api|access|private)[_ -]?key)"
+    r"(?i:[_-]?key|[_-]?v?[0-9]{1,2})?"
+)
+#: What may stand between a secret's name and its value; \x27 is a single quote.
+_GAP = r"\s\x22\x27`:=>("
+#: A value after a secret's name: up to the closing quote, or else unbroken. The first two conditions only save time.
+_NAMED = (
+    rf"(?<=[{_GAP}])(?=[^{_GAP}])(?<={_NAME}[{_GAP}]{{1,6}})"
+    r"(?:(?<=\x22)[^\x22\r\n]{4,200}(?=\x22)|(?<=\x27)[^\x27\r\n]{4,200}(?=\x27)|(?<=`)[^`\r\n]{4,200}(?=`)"
+    r"|[^\s\x22\x27`<>]{3,}[^\s\x22\x27`<>.,;:)])"
+)
+CANDIDATE = (
+    rf"{_NAMED}|(?<![A-Za-z0-9]){_KEY_PREFIX}[A-Za-z0-9_+/.-]{{12,}}={{0,2}}"
+    r"|(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*[0-9])[A-Za-z0-9_+/.-]{8,}={0,2}"
+)
 #: Characters before a candidate that count as its neighbourhood.
 REACH = 32
 REDACTED = "[SECRET]"
 
 _WORDS = (
-    "account|address|admin|archive|build|change|client|code|commit|config|data|date|default|demo|document|download|"
+    "account|address|admin|archive|build|change|environ|getenv|null|none|optional|process|required|string|undefined|value|client|code|commit|config|data|date|default|demo|document|download|"
     "dummy|email|error|example|file|first|group|here|home|image|index|insert|item|last|library|local|mail|main|"
     "march|model|name|number|order|page|part|password|path|phone|photo|placeholder|private|product|public|release|"
     "report|sample|secret|section|server|service|source|static|system|table|test|text|token|update|upload|user|"
@@ -49,9 +67,13 @@ FEATURES = {
     "dictionary": f"1 - length(regexp_replace(lower(c), '{_WORDS}', '')) / length(c)",
     "path": "regexp_count(c, '[/.]') + if(rlike(b, '[@:/]$'), 1, 0)",
     "separators": "regexp_count(c, '[-_]')",
+    "symbols": "regexp_count(c, '[^A-Za-z0-9_+/.-]') / length(c)",
+    "code": "if(rlike(c, '[(){}<>]|[$][A-Za-z]+$'), 1, 0)",
+    "known_key": f"if(rlike(c, r'^{_KEY_PREFIX}'), 1, 0)",
     "named_secret": f"if(rlike(lower(b), '{_SECRET_NAMES}[^a-z0-9]{{0,6}}$'), 1, 0)",
     "named_harmless": f"if(rlike(lower(b), '(^|[^a-z]){_HARMLESS_NAMES}[^a-z0-9]{{0,6}}$'), 1, 0)",
     "assigned": "if(rlike(lower(b), '[=:] ?[^a-z0-9 ]?$'), 1, 0)",
+    "adjacent": "if(rlike(b, '[^A-Za-z0-9 ]$'), 1, 0)",
 }
 
 
@@ -63,6 +85,16 @@ def made_up_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     hexed, more = "sha2(cast(id as string), 256)", "sha2(concat('more', id), 256)"
     mixed = f"translate(base64(unhex(concat({hexed}, {more}))), '+/=', 'xyz')"
     digits = f"translate({hexed}, 'abcdef', '123456')"
+    letters = f"translate({mixed}, '0123456789', 'QwErTyUiOp')"
+    symbols = f"translate({mixed}, 'aeiouAEIOU13579', '$!#%^&*@~?$!#%^')"
+
+    def one_of(words: str, step: int = 1) -> str:
+        names = words.split()
+        return f"element_at(array({', '.join(map(repr, names))}), cast(1 + pmod(xxhash64(id, {step}), {len(names)}) as int))"
+
+    nouns = "horse battery purple monkey silver dragon winter castle orange tiger river summer"
+    plain = "garden always protected reset manager society agent must should between about with that and from because"
+    phrase = [one_of(nouns, k) for k in (1, 2, 3)]
     kinds = [  # text before, candidate, label
         ("'the '", f"concat('AKIA', upper(left({mixed}, 16)))", 1),
         ("'over '", f"concat('ghp_', left({mixed}, 36))", 1),
@@ -91,6 +123,27 @@ def made_up_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         ("'token = \"'", "concat('your_token_here_', id % 10)", 0),
         ("'order '", f"concat('2024-', left({digits}, 7))", 0),
         ("'the '", "concat('section-', id % 50, '-of-the-report')", 0),
+        ("'the '", f"concat('AKIA', upper(left({letters}, 16)))", 1),
+        ("'over '", f"concat('ghp_', left({letters}, 36))", 1),
+        ("'and '", f"concat('sk_live_', left({letters}, 24))", 1),
+        ("'secret: '", f"left({letters}, 10 + id % 30)", 1),
+        ("'Bearer '", f"left({letters}, 20 + id % 30)", 1),
+        ("'DB_PASSWORD=\"'", f"left({symbols}, 8 + id % 12)", 1),
+        ("'password: '", f"left({symbols}, 8 + id % 12)", 1),
+        ("'password='", f"replace(initcap(concat_ws(' ', {', '.join(phrase)})), ' ', '')", 1),
+        ("'password: '", f"replace(initcap(concat_ws(' ', {', '.join(phrase)})), ' ', '')", 1),
+        ("'password='", f"left(concat({phrase[0]}, {phrase[1]}), cast(7 + id % 9 as int))", 1),
+        ("'password\": \"'", f"concat_ws(' ', {', '.join(phrase)})", 1),
+        ("'the secret '", one_of(plain), 0),
+        ("'a password '", one_of(plain), 0),
+        ("'token '", one_of(plain), 0),
+        ("'the secret: '", one_of(plain), 0),
+        ("'password: '", one_of("required string optional value None"), 0),
+        ("'token='", one_of("null undefined None string value token"), 0),
+        ("'password = '", one_of("os.getenv( getpass( config.get( input( request.form( os.environ["), 0),
+        ("'secret: '", one_of("process.env.SECRET config.secret self.secret settings.token"), 0),
+        ("'password=\"'", one_of("${PASSWORD} $PASSWORD {password} {{token}} <password>"), 0),
+        ("'password=\"'", "'your password here'", 0),
     ]
     n = len(kinds)
     cases = spark.range(rows).selectExpr(
@@ -136,7 +189,7 @@ def scan(column: str, forest: str) -> Column:
     numbers = ", ".join(f"'f{i}', cast({sql} as double)" for i, sql in enumerate(FEATURES.values()))
     return F.expr(
         f"""transform(
-            array(struct(split({text}, '{CANDIDATE}', -1) as before, regexp_extract_all({text}, '{CANDIDATE}', 0) as found)),
+            array(struct(split({text}, r'{CANDIDATE}', -1) as before, regexp_extract_all({text}, r'{CANDIDATE}', 0) as found)),
             s -> cast(arrays_zip(s.before, s.found, transform(
                 zip_with(transform(s.before, x -> right(x, {REACH})), s.found, (b, c) -> if(c is null, null, named_struct({numbers}))),
                 f -> if(f is null, null, {forest})))
