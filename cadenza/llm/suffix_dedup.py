@@ -14,6 +14,9 @@ buckets and sorted one bucket at a time:
    both into the sample, so a tie of any length takes one comparison, and memory is
    bounded by the bucket. Suffixes next to each other that share ``LENGTH`` bytes
    are repeats of the earliest one.
+4. A bucket with more than ``BLOCK`` bytes, such as that of a line which many documents
+   share, is not sorted in one place. Its passages are dealt out by their own hashes,
+   and an aggregate finds the earliest place of each.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ LENGTH = 100
 GRAM = 24
 #: The difference cover: any two remainders modulo PERIOD differ by a difference of two members.
 PERIOD, COVER = 7, (0, 1, 3)
-#: Bytes of text whose suffixes are sorted together, unless one bucket alone has more.
+#: Bytes of text after which no further bucket joins a sort. Larger buckets are not sorted.
 BLOCK = 1 << 19
+#: Passages with more places than this are looked up in a broadcast table, so that no task gets all places of one.
+COMMON = 1000
 
 _BASE = 0x100000001B3
 
@@ -165,15 +170,40 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each segment listed for a text."""
+    """The bytes of each segment listed for a text; of large buckets, a hash of each passage instead."""
+    kinds = {"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "bytes": pa.binary(), "passage": pa.binary()}
+    digest = xxhash.xxh3_128_digest
+
+    def out(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], list(kinds))
+
     for batch in batches:
-        rows = []
+        rows: list[tuple] = []
         for doc, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
-            rows += [(p["bucket"], doc, p["start"], text[p["start"] : p["end"] + LENGTH - 1]) for p in parts]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], pa.binary() if k == 3 else pa.int64()) for k in range(4)],
-            ["bucket", "doc_id", "start", "bytes"],
-        )
+            for p in parts:
+                bucket, start, end = p["bucket"], p["start"], p["end"]
+                if p["large"]:
+                    rows += [(None, doc, i, None, digest(text[i : i + LENGTH])) for i in range(start, end)]
+                else:
+                    rows.append((bucket, doc, start, text[start : end + LENGTH - 1], None))
+                if len(rows) >= 20_000:
+                    yield out(rows)
+                    rows = []
+        yield out(rows)
+
+
+def _later_places(passages: DataFrame) -> DataFrame:
+    """Runs of one passage each, for all places of a passage but its earliest; ``passages`` is read several times."""
+    places = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+    places = stored(places.where("n > 1"))
+    common = places.where(F.col("n") > COMMON).select("passage", F.col("first").alias("known"))
+    marked = passages.select("passage", "doc_id", "start").join(F.broadcast(common), "passage", "left")
+    rare = places.where(F.col("n") <= COMMON).select("passage", "first")
+    found = marked.where("known IS NOT NULL").select("doc_id", "start", F.col("known").alias("first")).union(
+        marked.where("known IS NULL").join(rare, "passage").select("doc_id", "start", "first")
+    )
+    later = found.where("doc_id != first.doc_id OR start != first.start")
+    return later.select("doc_id", "start", (F.col("start") + 1).alias("end"))
 
 
 def _meeting_offsets() -> np.ndarray:
@@ -326,11 +356,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         columns = F.struct(*(c for c in rows.columns if c != "doc_id"))
         return rows.groupBy("doc_id").agg(F.collect_list(columns).alias("runs"))
 
-    unsorted = texts.join(listed(runs.where("bucket IS NOT NULL")).hint("merge"), "doc_id", "left").where("runs IS NOT NULL")
-    buckets = unsorted.mapInArrow(_cut_segments, "bucket long, doc_id long, start long, bytes binary")
+    waiting = runs.where("bucket IS NOT NULL")
+    sizes = waiting.groupBy("bucket").agg(F.sum(F.col("end") - F.col("start") + LENGTH - 1).alias("size"))
+    large = stored(sizes.where(F.col("size") > BLOCK).select("bucket", F.lit(True).alias("large")))
+    waiting = waiting.join(F.broadcast(large), "bucket", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    unsorted = texts.join(listed(waiting).hint("merge"), "doc_id", "left").where("runs IS NOT NULL")
+    cut = unsorted.mapInArrow(_cut_segments, "bucket long, doc_id long, start long, bytes binary, passage binary")
+    any_large = not large.isEmpty()
+    if any_large:
+        cut = stored(cut)
+    buckets = cut.where("passage IS NULL").select("bucket", "doc_id", "start", "bytes")
     repeated = buckets.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _sort_buckets, "doc_id long, start long, end long"
     )
+    if any_large:
+        repeated = repeated.union(_later_places(cut.where("passage IS NOT NULL")))
     gone = listed(runs.where("bucket IS NULL").drop("bucket").union(repeated))
     schema = "doc_id long, kept binary, removed array<struct<start:long,end:long>>"
     return texts.join(gone.hint("merge"), "doc_id", "left").mapInArrow(_remove, schema).withColumn(
