@@ -5,11 +5,16 @@ and so does the start of the text. A content word that no such chain reaches sta
 a chain of its own. Every word therefore counts, also in tables, lists and languages
 without anchors, and a change in one place leaves the chains elsewhere as they are.
 The likeness of two documents is the Jaccard similarity of their sets.
+
+Near copies in a corpus are found without comparing all pairs. Sets can only be alike
+if their sizes are, and if they share one of their rarest signatures. So they meet by
+size range and rare signature, and each pair that meets is then compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.llm.text import WordTable, words_of
+from cadenza.llm.text import WordTable, stored, words_of
+from cadenza.operators.components import components
 
 #: Very common English, German, French and Spanish words.
 ANCHORS = frozenset(
@@ -35,6 +41,9 @@ ANCHORS = frozenset(
 #: Content words in a signature.
 CHAIN = 2
 
+#: Signatures are counted together by so many first bits. The counts only affect speed.
+COUNTED_BITS = 20
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,6 +110,88 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return _likeness(a, b)
 
 
+def _count_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    for batch in batches:
+        for own in batch.column(0).to_pylist():
+            counts[np.frombuffer(own, ">u4") >> (32 - COUNTED_BITS)] += 1
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["part", "n"])
+
+
+def _emit_rare(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rarest signatures of each set, of which two sets as alike as ``threshold`` share at least one.
+
+    A set is at home in the range of its size, and visits the next range. ``rest`` is how many of its
+    signatures are not rarer than this one.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                sets = [np.frombuffer(own, ">u4").astype(np.int64) for own in part.column(1).to_pylist()]
+                sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+                taken = np.where(sizes > 0, sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1, 0)
+                rare = [own[np.lexsort((own, counts[own >> (32 - COUNTED_BITS)]))][:k] for own, k in zip(sets, taken)]
+                at = np.repeat(np.arange(len(sets)), taken)
+                rest = sizes[at] - (np.arange(len(at)) - np.repeat(np.cumsum(taken) - taken, taken))
+                span = np.floor(np.log(np.maximum(sizes, 1)) / -math.log(threshold) + 1e-9).astype(np.int64)[at]
+                ids, signature = part.column(0).take(pa.array(at)), np.concatenate(rare)
+                for home in (True, False):
+                    columns = [ids, *map(pa.array, (span + (not home), signature, sizes[at], rest, np.full(len(at), home)))]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "span", "signature", "size", "rest", "home"])
+
+    return emit
+
+
+def _linked_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Columns a and b: each pair of different sets that are at least ``threshold`` alike, once."""
+    counted = sets.select("fingerprint").mapInArrow(_count_signatures, "part long, n long")
+    table = counted.groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[table["part"].to_numpy()] = table["n"].to_numpy()
+    schema = "id binary, span long, signature long, size long, rest long, home boolean"
+    keys = sets.select("id", "fingerprint").mapInArrow(_emit_rare(counts, threshold), schema)
+    a, b = keys.alias("a"), keys.alias("b")
+    share = threshold / (1 + threshold)
+    met = a.join(
+        b,
+        (F.col("a.span") == F.col("b.span"))
+        & (F.col("a.signature") == F.col("b.signature"))
+        & F.col("b.home")
+        & (~F.col("a.home") | (F.col("a.id") < F.col("b.id")))
+        & (F.least("a.rest", "b.rest") >= share * (F.col("a.size") + F.col("b.size")) - 1e-6),
+    )
+    pairs = met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("fingerprint").alias(f"{side}_set")), side)
+    return pairs.where(likeness("a_set", "b_set") >= threshold).select("a", "b")
+
+
+def near_copies(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Columns doc_id, class_id and n_links, one row for each row of ``prints`` (doc_id, fingerprint).
+
+    Two documents are linked if their likeness is at least ``threshold``, between 0 and 1. ``n_links`` counts
+    the other documents linked to this one, and ``class_id`` is the smallest doc_id that links lead to. Repeated
+    rows count as copies, and null ids only where a class has no other. All links are counted, so the
+    work grows with their number; exact copies are compared as one.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
+    own_id = F.unhex(F.md5("fingerprint"))
+    sets = stored(prints.groupBy("fingerprint").agg(F.count("*").alias("copies")).withColumn("id", own_id))
+    links = stored(_linked_sets(sets, threshold))
+    both = links.union(links.select("b", "a")).toDF("id", "other")
+    others = both.join(sets.select(F.col("id").alias("other"), "copies"), "other").groupBy("id").agg(F.sum("copies").alias("near"))
+    known = sets.select("id", "copies").join(others, "id", "left").join(components(links).withColumnRenamed("node", "id"), "id", "left")
+    n_links = F.col("copies") - 1 + F.coalesce("near", F.lit(0))
+    known = known.select("id", F.coalesce("root", "id").alias("root"), n_links.alias("n_links"))
+    rooted = prints.select("doc_id", own_id.alias("id")).join(known, "id")
+    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return rooted.join(smallest, "root").select("doc_id", "class_id", "n_links")
+
+
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
     """Columns doc_id, text and next_text: the text of the next document by descending id.
 
