@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import chat, decontamination, language_id, packing, quality, secrets, simhash, spot_signatures, suffix_dedup, toxicity
+from cadenza.llm import chat, decontamination, embedding_links, language_id, packing, quality, secrets, simhash, spot_signatures, suffix_dedup, toxicity
 from cadenza.llm.text import id_remainder, stored
 from cadenza.plans.warehouse import spread_small_input
 
@@ -177,3 +177,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     predict = language_id.predictor(language_id.train(documents.where(~held_out)))
     found = documents.select("doc_id", held_out.alias("held_out"), predict("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings that point in almost the same direction as others with their label."""
+    return embedding_links.link_embeddings(_table(spark, sf_dir, "embeddings"), threshold=0.93)

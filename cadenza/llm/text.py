@@ -1,10 +1,12 @@
-"""Helpers shared by the text operators: word splitting, word tables and sampling."""
+"""Helpers shared by the text operators: word splitting, word tables, sampling and digests."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,3 +74,45 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     if n <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * rows / n))
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """Rows that follow each other with equal keys: the first ``keys`` columns, whole numbers without nulls.
+
+    A run that crosses batches comes in several parts, so a key may have any number of rows.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([np.asarray(batch.column(k)) for k in range(keys)])
+        starts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist()]
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield tuple(values[:, start].tolist()), batch.slice(start, end - start)
+
+
+def ordered_digests(rows: DataFrame, keys: list[str], separator: str) -> DataFrame:
+    """SHA-256 of each key's values, joined by ``separator``; columns: the keys, then sha256.
+
+    ``rows`` holds the keys (whole numbers without nulls) and then one column of values without
+    nulls. The rows of a key come together, in order. The digest is fed
+    row by row, so no key has to fit into memory.
+    """
+    between = separator.encode()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out(key: tuple[int, ...], state) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([v]) for v in (*key, state.hexdigest())], [*keys, "sha256"])
+
+        current, state = None, None
+        for key, part in runs(batches, len(keys)):
+            if key != current:
+                if state:
+                    yield out(current, state)
+                current, state = key, hashlib.sha256()
+            else:
+                state.update(between)
+            state.update(between.join([str(v).encode() for v in part.column(len(keys)).to_pylist()]))
+        if state:
+            yield out(current, state)
+
+    return rows.mapInArrow(digest, ", ".join([*(f"`{k}` long" for k in keys), "sha256 string"]))
