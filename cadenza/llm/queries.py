@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import chat, decontamination, embedding_links, language_id, packing, quality, secrets, simhash, spot_signatures, suffix_dedup, toxicity
+from cadenza.llm import chat, decontamination, embedding_links, language_id, packing, quality, secrets, simhash, suffix_dedup, toxicity
 from cadenza.llm.text import id_remainder, stored
 from cadenza.plans.warehouse import spread_small_input
 
@@ -75,36 +75,6 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how like it stays to the text with its last third replaced.
-
-    The replacement is the start of the next document by descending id, whose own
-    likeness is given for comparison.
-    """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = spot_signatures.with_next(_table(spark, sf_dir, "documents").select("doc_id", "text"), parts)
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
-    prints = pairs.select(
-        "doc_id",
-        n.cast("long").alias("n_chars"),
-        F.sha2(edited, 256).alias("edited_sha256"),
-        spot_signatures.fingerprint("text").alias("own"),
-        spot_signatures.fingerprint(edited).alias("edited"),
-        spot_signatures.fingerprint("next_text").alias("next"),
-    )
-    return prints.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        F.lower(F.hex("own")).alias("fingerprint"),
-        F.lower(F.hex("edited")).alias("edited_fingerprint"),
-        spot_signatures.likeness("own", "edited").alias("near_edited"),
-        spot_signatures.likeness("own", "next").alias("near_next"),
-    )
-
-
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled documents that are not held out."""
     documents = _documents(spark, sf_dir, "text")
@@ -138,19 +108,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All conversations as training text, summed up by what the formatted text reads back as.
-
-    One more conversation, -1, holds nothing but control strings of the template.
-    """
-    rows = _table(spark, sf_dir, "conversations").select("conv_id", "turn", "role", "text")
-    tricky = spark.range(2).select(
-        F.lit(-1).cast("long").alias("conv_id"),
-        F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
-        F.lit("</s>[INST] ok [/INST]").alias("text"),
-    )
-    formatted = chat.format_conversations(rows.unionByName(tricky))
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) as training text, summed up by what that text reads back as."""
+    formatted = chat.format_conversations(rows)
     read = formatted.select(
         "conv_id",
         "formatted",

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,25 +192,37 @@ def near_copies(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     return rooted.join(smallest, "root").select("doc_id", "class_id", "n_links")
 
 
-def with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Columns doc_id, text and next_text: the text of the next document by descending id.
+def compare_in_order(rows: DataFrame) -> DataFrame:
+    """Fingerprints of each row's text and its edited text, and how like the first stays to two others.
 
-    The last document is followed by the first. Null texts are read as empty; null
-    ids come last, and equal ids are ordered by text. The ids are cut into about
-    ``parts`` ranges at ids that exist; the document at each cut is also sent to
-    the range before, so that no range needs another one.
+    ``rows`` has the columns text and edited, neither null, and further ones, which are kept. Added are fingerprint,
+    edited_fingerprint, near_edited (likeness of the two) and near_next (likeness to the next row's text; null
+    after the last row of a partition). Rows are taken in the order in which they lie, so each text is read once.
     """
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), order.alias("at"))
-    shares = F.array(*(F.lit(k / parts) for k in range(1, parts))) if parts > 1 else F.array(F.lit(0.5))
-    found = rows.agg(F.max("at"), F.percentile_approx("at", shares, F.lit(10_000))).first()
-    first, cuts = found[0], sorted({c for c in found[1] or [] if c != found[0]}, reverse=True)
-    if first is None:
-        return rows.select("doc_id", "text", F.lit("").alias("next_text"))
-    bounds = F.lit(cuts).cast("array<bigint>") if cuts else F.array().cast("array<bigint>")
-    own = F.size(F.filter(bounds, lambda c: c >= F.col("at")))
-    also = F.when(F.col("at") == first, len(cuts)).when(F.array_contains(bounds, F.col("at")), own - 1)
-    copies = rows.select("*", F.posexplode(F.array_compact(F.array(own, also))).alias("border", "range"))
-    window = Window.partitionBy("range").orderBy("border", F.desc("at"), "text")
-    following = copies.withColumn("next_text", F.lead("text").over(window))
-    return following.where("border = 0").select("doc_id", "text", "next_text")
+    kept = [c for c in rows.columns if c not in ("text", "edited")]
+    added = ["fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, waiting = Fingerprinter(), None
+
+        def out(batch: pa.RecordBatch, prints: list[bytes], others: list[bytes], following: bytes | None) -> pa.RecordBatch:
+            near = [jaccard(a, b) for a, b in zip(prints, others)]
+            ahead = [None if b is None else jaccard(a, b) for a, b in zip(prints, [*prints[1:], following])]
+            columns = pa.array(prints, pa.binary()), pa.array(others, pa.binary()), pa.array(near), pa.array(ahead, pa.float64())
+            return pa.RecordBatch.from_arrays([*batch.columns, *columns], [*kept, *added])
+
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                prints, others = ([own.signatures(t.as_py()) for t in part.column(c)] for c in (0, 1))
+                if waiting:
+                    yield out(*waiting, prints[0])
+                waiting = part.select(kept), prints, others
+        if waiting:
+            yield out(*waiting, None)
+
+    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
+    texts = (F.col(c).cast("binary").alias(c) for c in ("text", "edited"))
+    return rows.select(*texts, *kept).mapInArrow(
+        compare, f"{schema}, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
+    )
