@@ -20,8 +20,8 @@ from cadenza.workspace import checkpoint_root
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones among them, rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    measured = docs.select("doc_id", "text").join(labels, "doc_id")
-    model = quality.train(measured.select("label", quality.text_statistics("text").alias("statistics")))
+    measured = docs.select("doc_id", quality.text_statistics("text").alias("statistics"))
+    model = quality.train(measured.join(labels, "doc_id"))
     return docs.where(quality.scorer(model)(quality.text_statistics("text")) >= 0.5)
 
 
