@@ -15,13 +15,15 @@ buckets and sorted one bucket at a time:
    bounded by the bucket. Suffixes next to each other that share ``LENGTH`` bytes
    are repeats of the earliest one.
 4. A bucket with more than ``BLOCK`` bytes, such as that of a line which many documents
-   share, is not sorted in one place. Its passages are dealt out by their own hashes,
-   and an aggregate finds the earliest place of each.
+   share, is dealt out anew. Passages that hold the bucket's hash at about the same place share most of
+   their bytes there, their core. Each run of such passages goes to the bucket of its core. Runs that are equal as a
+   whole are repeats of the earliest, and the others are sorted as before. What still doesn't fit
+   differs in a few bytes at its ends only; the earliest place of such passages is found by an aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,8 @@ GRAM = 24
 PERIOD, COVER = 7, (0, 1, 3)
 #: Bytes of text after which no further bucket joins a sort. Larger buckets are not sorted.
 BLOCK = 1 << 19
-#: Passages with more places than this are looked up in a broadcast table, so that no task gets all places of one.
-COMMON = 1000
+#: Passages of a large bucket stay together if their places around the bucket's hash differ by less than this.
+SPREAD = 20
 
 _BASE = 0x100000001B3
 
@@ -169,40 +171,110 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, waiting = [x[heads[-1:]] for x in rows], bool(last)
 
 
+def cores(piece: bytes, bucket: int) -> list[tuple[int, int, int]]:
+    """Runs of passage starts in a segment of ``bucket`` that share a core: first start, end and the core's hash.
+
+    Equal passages are in runs with equal hashes, wherever they occur.
+    """
+    places = np.flatnonzero(_gram_hashes(np.frombuffer(piece, np.uint8)) == np.uint64(bucket % 2**64))
+    starts = np.arange(len(piece) - LENGTH + 1)
+    place = places[np.searchsorted(places, starts)]  # where a passage first holds the bucket's hash
+    band = (place - starts) // SPREAD
+    new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (band[1:] != band[:-1])]))
+    found = []
+    for first, end in zip(new.tolist(), [*new[1:].tolist(), len(starts)]):
+        nearest = int(band[first]) * SPREAD
+        farthest = min(nearest + SPREAD - 1, LENGTH - GRAM)
+        core = piece[place[first] - nearest : place[first] - farthest + LENGTH]
+        found.append((first, end, xxhash.xxh64_intdigest(core, nearest) - (1 << 63)))
+    return found
+
+
+_PIECES = {"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "bytes": pa.binary(), "large": pa.bool_()}
+
+
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each segment listed for a text; of large buckets, a hash of each passage instead."""
-    kinds = {"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "bytes": pa.binary(), "passage": pa.binary()}
+    """The bytes of each segment listed for a text; large buckets are dealt out by cores.
+
+    Runs with a core that this task has met in the same bytes earlier in the corpus are repeats, and have no bucket.
+    """
+    met: dict[bytes, tuple[int, int]] = {}
     digest = xxhash.xxh3_128_digest
 
     def out(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], list(kinds))
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(_PIECES.values())], list(_PIECES))
 
     for batch in batches:
         rows: list[tuple] = []
         for doc, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
             for p in parts:
                 bucket, start, end = p["bucket"], p["start"], p["end"]
-                if p["large"]:
-                    rows += [(None, doc, i, None, digest(text[i : i + LENGTH])) for i in range(start, end)]
-                else:
-                    rows.append((bucket, doc, start, text[start : end + LENGTH - 1], None))
+                piece = text[start : end + LENGTH - 1]
+                if not p["large"]:
+                    rows.append((bucket, doc, start, end, piece, False))
+                    continue
+                for first, last, core in cores(piece, bucket):
+                    own, place = piece[first : last + LENGTH - 1], (doc, start + first)
+                    name = digest(own)
+                    if met.get(name, place) < place:
+                        rows.append((None, *place, start + last, None, True))
+                    else:
+                        met[name] = place
+                        rows.append((core, *place, start + last, own, True))
+            if len(rows) >= 20_000:
+                yield out(rows)
+                rows = []
+            if len(met) > 200_000:
+                met.clear()
+        yield out(rows)
+
+
+def _sort_cores(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Repeated runs of large buckets, from runs sorted by core, bytes and place.
+
+    A core with more than ``block`` bytes of different runs gives the hash of each passage instead.
+    """
+    digest = xxhash.xxh3_128_digest
+
+    def out(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "passage": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], list(kinds))
+
+    def passages(runs: list[tuple[int, int, int, bytes]]) -> list[tuple]:
+        return [(doc, start + i, None, digest(own[i : i + LENGTH])) for _, doc, start, own in runs for i in range(len(own) - LENGTH + 1)]
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sorter = _Sorter()
+        current, kept, size, before = None, [], 0, None
+        for batch in batches:
+            rows: list[tuple] = []
+            for core, doc, start, own in zip(*(c.to_pylist() for c in batch.columns)):
+                if core != current:
+                    rows += [(*r, None) for r in sorter.add(kept)]
+                    current, kept, size, before = core, [], 0, None
+                if own == before:
+                    rows.append((doc, start, start + len(own) - LENGTH + 1, None))
+                    continue
+                before = own
+                kept.append((core, doc, start, own))
+                size += len(own)
+                if size > block:
+                    rows += passages(kept)
+                    kept = []
                 if len(rows) >= 20_000:
                     yield out(rows)
                     rows = []
-        yield out(rows)
+            yield out(rows)
+        yield out([(*r, None) for r in [*sorter.add(kept), *sorter.sort()]])
+
+    return sort
 
 
 def _later_places(passages: DataFrame) -> DataFrame:
-    """Runs of one passage each, for all places of a passage but its earliest; ``passages`` is read several times."""
+    """Runs of one passage each, for all places of a passage but its earliest; ``passages`` is read twice."""
     places = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-    places = stored(places.where("n > 1"))
-    common = places.where(F.col("n") > COMMON).select("passage", F.col("first").alias("known"))
-    marked = passages.select("passage", "doc_id", "start").join(F.broadcast(common), "passage", "left")
-    rare = places.where(F.col("n") <= COMMON).select("passage", "first")
-    found = marked.where("known IS NOT NULL").select("doc_id", "start", F.col("known").alias("first")).union(
-        marked.where("known IS NULL").join(rare, "passage").select("doc_id", "start", "first")
-    )
-    later = found.where("doc_id != first.doc_id OR start != first.start")
+    later = passages.select("passage", "doc_id", "start").join(places.where("n > 1"), "passage")
+    later = later.where("doc_id != first.doc_id OR start != first.start")
     return later.select("doc_id", "start", (F.col("start") + 1).alias("end"))
 
 
@@ -286,27 +358,46 @@ def repeats(parts: list[bytes], docs: np.ndarray, positions: np.ndarray) -> tupl
     return owner, begin - offsets[owner], end - offsets[owner]
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated runs of whole buckets, sorted some at a time."""
-    kept: list[tuple[int, int, int, bytes]] = []
-    size = 0
+class _Sorter:
+    """Sorts whole buckets, some at a time; each row has a bucket, document, start and bytes."""
 
-    def sort(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        _, docs, positions, parts = zip(*rows)
+    def __init__(self):
+        self.kept: list[tuple[int, int, int, bytes]] = []
+        self.size = 0
+
+    def add(self, rows: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+        """Take in a bucket; returns the repeated runs (document, start, end) of earlier ones if these are enough to sort."""
+        found = self.sort() if self.size >= BLOCK else []
+        self.kept += rows
+        self.size += sum(len(r[3]) for r in rows)
+        return found
+
+    def sort(self) -> list[tuple[int, int, int]]:
+        if not self.kept:
+            return []
+        _, docs, positions, parts = zip(*self.kept)
+        self.kept, self.size = [], 0
         docs, positions = np.array(docs), np.array(positions)
         part, start, end = repeats(list(parts), docs, positions)
-        out = docs[part], positions[part] + start, positions[part] + end
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["doc_id", "start", "end"])
+        return list(zip(docs[part].tolist(), (positions[part] + start).tolist(), (positions[part] + end).tolist()))
+
+
+def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated runs of whole buckets."""
+    sorter, own = _Sorter(), []
+
+    def out(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        columns = zip(*found) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size >= BLOCK and row[0] != kept[-1][0]:
-                yield sort(kept)
-                kept, size = [], 0
-            kept.append(row)
-            size += len(row[3])
-    if kept:
-        yield sort(kept)
+            if own and row[0] != own[-1][0]:
+                if found := sorter.add(own):
+                    yield out(found)
+                own = []
+            own.append(row)
+    yield out([*sorter.add(own), *sorter.sort()])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -359,18 +450,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     waiting = runs.where("bucket IS NOT NULL")
     sizes = waiting.groupBy("bucket").agg(F.sum(F.col("end") - F.col("start") + LENGTH - 1).alias("size"))
     large = stored(sizes.where(F.col("size") > BLOCK).select("bucket", F.lit(True).alias("large")))
-    waiting = waiting.join(F.broadcast(large), "bucket", "left").withColumn("large", F.coalesce("large", F.lit(False)))
-    unsorted = texts.join(listed(waiting).hint("merge"), "doc_id", "left").where("runs IS NOT NULL")
-    cut = unsorted.mapInArrow(_cut_segments, "bucket long, doc_id long, start long, bytes binary, passage binary")
     any_large = not large.isEmpty()
+    waiting = waiting.join(large, "bucket", "left") if any_large else waiting.withColumn("large", F.lit(False))
+    unsorted = texts.join(listed(waiting.na.fill(False, ["large"])).hint("merge"), "doc_id", "left").where("runs IS NOT NULL")
+    cut = unsorted.mapInArrow(_cut_segments, "bucket long, doc_id long, start long, end long, bytes binary, large boolean")
     if any_large:
         cut = stored(cut)
-    buckets = cut.where("passage IS NULL").select("bucket", "doc_id", "start", "bytes")
-    repeated = buckets.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        _sort_buckets, "doc_id long, start long, end long"
-    )
+    own = cut.where("NOT large").select("bucket", "doc_id", "start", "bytes")
+    repeated = own.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_sort_buckets, "doc_id long, start long, end long")
     if any_large:
-        repeated = repeated.union(_later_places(cut.where("passage IS NOT NULL")))
+        dealt = cut.where("large AND bucket IS NOT NULL").select("bucket", "doc_id", "start", "bytes").repartition(parts, "bucket")
+        ordered = dealt.sortWithinPartitions("bucket", "bytes", "doc_id", "start")
+        found = stored(ordered.mapInArrow(_sort_cores(BLOCK), "doc_id long, start long, end long, passage binary"))
+        known = cut.where("large AND bucket IS NULL").select("doc_id", "start", "end")
+        repeated = repeated.union(known).union(found.where("passage IS NULL").drop("passage"))
+        repeated = repeated.union(_later_places(found.where("passage IS NOT NULL")))
     gone = listed(runs.where("bucket IS NULL").drop("bucket").union(repeated))
     schema = "doc_id long, kept binary, removed array<struct<start:long,end:long>>"
     return texts.join(gone.hint("merge"), "doc_id", "left").mapInArrow(_remove, schema).withColumn(
