@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import stored
@@ -190,13 +190,13 @@ def cores(piece: bytes, bucket: int) -> list[tuple[int, int, int]]:
     return found
 
 
-_PIECES = {"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "bytes": pa.binary(), "large": pa.bool_()}
+_PIECES = {"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "bytes": pa.binary()}
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each segment listed for a text; large buckets are dealt out by cores.
 
-    Runs with a core that this task has met in the same bytes earlier in the corpus are repeats, and have no bucket.
+    A run whose bytes this task has met earlier in the corpus is a repeat, and comes without bytes.
     """
     met: dict[bytes, tuple[int, int]] = {}
     digest = xxhash.xxh3_128_digest
@@ -211,16 +211,16 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 bucket, start, end = p["bucket"], p["start"], p["end"]
                 piece = text[start : end + LENGTH - 1]
                 if not p["large"]:
-                    rows.append((bucket, doc, start, end, piece, False))
+                    rows.append((bucket, doc, start, end, piece))
                     continue
                 for first, last, core in cores(piece, bucket):
                     own, place = piece[first : last + LENGTH - 1], (doc, start + first)
                     name = digest(own)
                     if met.get(name, place) < place:
-                        rows.append((None, *place, start + last, None, True))
+                        rows.append((doc, *place, start + last, None))
                     else:
                         met[name] = place
-                        rows.append((core, *place, start + last, own, True))
+                        rows.append((core, *place, start + last, own))
             if len(rows) >= 20_000:
                 yield out(rows)
                 rows = []
@@ -229,10 +229,11 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield out(rows)
 
 
-def _sort_cores(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Repeated runs of large buckets, from runs sorted by core, bytes and place.
+def _sort_pieces(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Repeated runs of whole buckets, from pieces sorted by bucket, bytes and place.
 
-    A core with more than ``block`` bytes of different runs gives the hash of each passage instead.
+    A bucket with more than ``block`` bytes of different pieces gives the hash of each passage instead, unless this
+    task has met the passage at an earlier place.
     """
     digest = xxhash.xxh3_128_digest
 
@@ -240,26 +241,35 @@ def _sort_cores(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         kinds = {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "passage": pa.binary()}
         return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], list(kinds))
 
-    def passages(runs: list[tuple[int, int, int, bytes]]) -> list[tuple]:
-        return [(doc, start + i, None, digest(own[i : i + LENGTH])) for _, doc, start, own in runs for i in range(len(own) - LENGTH + 1)]
+    def passages(pieces: list[tuple[int, int, bytes]], met: dict[bytes, tuple[int, int]]) -> Iterator[tuple]:
+        for doc, start, own in pieces:
+            for i in range(len(own) - LENGTH + 1):
+                name, place = digest(own[i : i + LENGTH]), (doc, start + i)
+                if met.get(name, place) < place:
+                    yield *place, start + i + 1, None
+                else:
+                    met[name] = place
+                    yield *place, start + i + 1, name
+            if len(met) > 200_000:
+                met.clear()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sorter = _Sorter()
-        current, kept, size, before = None, [], 0, None
+        sorter = _Sorter(block)
+        current, kept, size, before, met = None, [], 0, None, {}
         for batch in batches:
             rows: list[tuple] = []
-            for core, doc, start, own in zip(*(c.to_pylist() for c in batch.columns)):
-                if core != current:
+            for bucket, doc, start, end, own in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != current:
                     rows += [(*r, None) for r in sorter.add(kept)]
-                    current, kept, size, before = core, [], 0, None
-                if own == before:
-                    rows.append((doc, start, start + len(own) - LENGTH + 1, None))
+                    current, kept, size, before, met = bucket, [], 0, None, {}
+                if own is None or own == before:
+                    rows.append((doc, start, end, None))
                     continue
                 before = own
-                kept.append((core, doc, start, own))
+                kept.append((doc, start, own))
                 size += len(own)
                 if size > block:
-                    rows += passages(kept)
+                    rows += passages(kept, met)
                     kept = []
                 if len(rows) >= 20_000:
                     yield out(rows)
@@ -270,14 +280,6 @@ def _sort_cores(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return sort
 
 
-def _later_places(passages: DataFrame) -> DataFrame:
-    """Runs of one passage each, for all places of a passage but its earliest; ``passages`` is read twice."""
-    places = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-    later = passages.select("passage", "doc_id", "start").join(places.where("n > 1"), "passage")
-    later = later.where("doc_id != first.doc_id OR start != first.start")
-    return later.select("doc_id", "start", (F.col("start") + 1).alias("end"))
-
-
 def _meeting_offsets() -> np.ndarray:
     """By two remainders: the least offset that leads both into the cover."""
     r = range(PERIOD)
@@ -359,47 +361,29 @@ def repeats(parts: list[bytes], docs: np.ndarray, positions: np.ndarray) -> tupl
 
 
 class _Sorter:
-    """Sorts whole buckets, some at a time; each row has a bucket, document, start and bytes."""
+    """Sorts whole buckets, some at a time; each piece has a document, a start and bytes."""
 
-    def __init__(self):
-        self.kept: list[tuple[int, int, int, bytes]] = []
-        self.size = 0
+    def __init__(self, block: int):
+        self.kept: list[tuple[int, int, bytes]] = []
+        self.size, self.block = 0, block
 
-    def add(self, rows: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+    def add(self, pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
         """Take in a bucket; returns the repeated runs (document, start, end) of earlier ones if these are enough to sort."""
-        found = self.sort() if self.size >= BLOCK else []
-        self.kept += rows
-        self.size += sum(len(r[3]) for r in rows)
+        found = self.sort() if self.size >= self.block else []
+        self.kept += pieces
+        self.size += sum(len(p[2]) for p in pieces)
         return found
 
     def sort(self) -> list[tuple[int, int, int]]:
         if not self.kept:
             return []
-        _, docs, positions, parts = zip(*self.kept)
+        docs, positions, parts = zip(*self.kept)
         self.kept, self.size = [], 0
         docs, positions = np.array(docs), np.array(positions)
         part, start, end = repeats(list(parts), docs, positions)
         return list(zip(docs[part].tolist(), (positions[part] + start).tolist(), (positions[part] + end).tolist()))
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated runs of whole buckets."""
-    sorter, own = _Sorter(), []
-
-    def out(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
-
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if own and row[0] != own[-1][0]:
-                if found := sorter.add(own):
-                    yield out(found)
-                own = []
-            own.append(row)
-    yield out([*sorter.add(own), *sorter.sort()])
-
-
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the runs of each text and cut them out."""
     for batch in batches:
@@ -453,18 +437,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     any_large = not large.isEmpty()
     waiting = waiting.join(large, "bucket", "left") if any_large else waiting.withColumn("large", F.lit(False))
     unsorted = texts.join(listed(waiting.na.fill(False, ["large"])).hint("merge"), "doc_id", "left").where("runs IS NOT NULL")
-    cut = unsorted.mapInArrow(_cut_segments, "bucket long, doc_id long, start long, end long, bytes binary, large boolean")
-    if any_large:
-        cut = stored(cut)
-    own = cut.where("NOT large").select("bucket", "doc_id", "start", "bytes")
-    repeated = own.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_sort_buckets, "doc_id long, start long, end long")
+    pieces = unsorted.mapInArrow(_cut_segments, "bucket long, doc_id long, start long, end long, bytes binary")
+    ordered = pieces.repartition(parts, "bucket").sortWithinPartitions("bucket", "bytes", "doc_id", "start")
+    repeated = ordered.mapInArrow(_sort_pieces(BLOCK), "doc_id long, start long, end long, passage binary")
     if any_large:
-        dealt = cut.where("large AND bucket IS NOT NULL").select("bucket", "doc_id", "start", "bytes").repartition(parts, "bucket")
-        ordered = dealt.sortWithinPartitions("bucket", "bytes", "doc_id", "start")
-        found = stored(ordered.mapInArrow(_sort_cores(BLOCK), "doc_id long, start long, end long, passage binary"))
-        known = cut.where("large AND bucket IS NULL").select("doc_id", "start", "end")
-        repeated = repeated.union(known).union(found.where("passage IS NULL").drop("passage"))
-        repeated = repeated.union(_later_places(found.where("passage IS NOT NULL")))
+        # One plan without a stored step in between, so that the texts are shuffled once for both joins.
+        single = F.when(F.col("passage").isNull(), F.struct("doc_id", "start"))
+        place = F.row_number().over(Window.partitionBy("passage", single).orderBy("doc_id", "start"))
+        repeated = repeated.withColumn("place", place).where("passage IS NULL OR place > 1")
+    repeated = repeated.select("doc_id", "start", "end")
     gone = listed(runs.where("bucket IS NULL").drop("bucket").union(repeated))
     schema = "doc_id long, kept binary, removed array<struct<start:long,end:long>>"
     return texts.join(gone.hint("merge"), "doc_id", "left").mapInArrow(_remove, schema).withColumn(
