@@ -3,7 +3,8 @@
 ``layers.sql`` rebuilds bronze, silver, matched tracks, gold and the flattened
 responses as common table expressions over the input tables; each
 ``<query>.sql`` adds the final SELECT. The test suite runs these in DuckDB over
-the same input tables and compares them with the Spark jobs.
+the same input tables and compares them with the Spark jobs. The SQL calls a function
+``name_key(text)``, the key of an artist or track name, which has to be registered first.
 """
 
 from __future__ import annotations

@@ -1,9 +1,13 @@
 """The stored layers of one catalogue, and the stage steps that replace them.
 
 Layers live under one root: ``bronze/`` (partitioned by decade), ``silver/``,
-``matched/``, ``gold/<table>/`` and ``reports/``. Each step reads the stored
+``matched/``, ``gold/<version>/<table>/`` and ``reports/``. Each step reads the stored
 output of the step before it, never a recomputation, so any step can be
 restarted alone after a stop, and every rerun replaces its layer whole.
+
+The gold tables belong together, so a load writes them into a folder of its own and then
+publishes them as the next version by one rename. Until then, and after a load that stopped
+halfway, readers see the version before. Whoever has started to read a version keeps it.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.plans import bronze as bronze_plan
@@ -27,6 +32,7 @@ from cadenza.sources.sinks import write_parquet
 from cadenza.sources.tables import read_artist_origins, read_raw_tracks, table_path
 from cadenza.workspace import (
     checkpoint_root,
+    folder_names,
     is_complete,
     publish_folder,
     remove_own_folder,
@@ -41,11 +47,13 @@ FACT_KEY = "track_sk"
 BUCKETED_FACTS = ("fact_track", "fact_track_popularity")
 # Version of the stored layout; bumped whenever stored layers change shape, so
 # layers written by an older version are never read as current ones.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 # Aim for about this many fact rows per bucket, between the session's core
 # count and an upper bound on the number of buckets.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 16_384
+# First letter of the folder of each published gold version; a number follows.
+GOLD_VERSION = "v"
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -102,21 +110,23 @@ class Warehouse:
     staged: bool = False
     # Where layers this warehouse has not stored itself are read from.
     upstream: "Warehouse | None" = None
+    # The version of the gold tables to read or write; by default the last one published.
+    gold_folder: str | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, snapshot_date: object = None, **kwargs) -> "Warehouse":
         """The shared, read-only warehouse for the tables in ``source_dir``.
 
-        It lives under the shared checkpoint folder, in a folder named by the
-        load date and a fingerprint of the input files and of this library, so
-        its layers are reused only for exactly those inputs, this code and
-        that date (by default the session's current one). It is built whole
+        It lives under the shared checkpoint folder, in a folder named by a
+        fingerprint of the input files and of this library, so its layers are
+        reused only for exactly those inputs and this code. It is built whole
         on first use and published in one step, so concurrent runs never see
-        a half-written layer.
+        a half-written layer. The load date (by default the session's current
+        one) is put in when the popularity fact is read, so a new date rebuilds nothing.
         """
         tag = source_fingerprint(spark, source_dir, ("raw_tracks", "artist_origins"))
         load_date = snapshot_date or spark.sql("SELECT current_date()").first()[0]
-        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{load_date}/{tag}"
+        root = f"{checkpoint_root(spark)}/cadenza-warehouse/{LAYOUT_VERSION}/{tag}"
         root = _REPLACEMENT_ROOTS.get(root, root)
         return cls(
             spark=spark,
@@ -156,8 +166,17 @@ class Warehouse:
     def matched_path(self) -> str:
         return self.path("matched")
 
+    def gold_versions(self) -> list[str]:
+        """Names of the published versions of the gold tables, oldest first."""
+        return [n for n in folder_names(self.spark, self.path("gold")) if n.startswith(GOLD_VERSION)]
+
+    def pinned(self) -> "Warehouse":
+        """This warehouse, reading the gold version that is the last one now."""
+        versions = self.gold_versions()
+        return replace(self, gold_folder=self.path("gold", versions[-1])) if versions and not self.gold_folder else self
+
     def gold_path(self, table: str) -> str:
-        return self.path("gold", table)
+        return f"{self.pinned().gold_folder or self.path('gold', 'none')}/{table}"
 
     def report_path(self, name: str) -> str:
         return self.path("reports", name)
@@ -191,15 +210,18 @@ class Warehouse:
         path = self.gold_path(table)
         if not self._stored(path):
             return self._from_upstream(f"gold table {table}").read_gold(table)
-        if table in BUCKETED_FACTS:
-            return self._bucketed_fact(table)
-        return self.spark.read.parquet(path)
+        if table not in BUCKETED_FACTS:
+            return self.spark.read.parquet(path)
+        fact = self.pinned()._bucketed_fact(table)
+        if self.staged and table == "fact_track_popularity":
+            return fact.withColumn("snapshot_date", F.lit(self.snapshot_date).cast("date"))
+        return fact
 
     # Bucketed facts -------------------------------------------------------
     @property
     def catalog_database(self) -> str:
-        """The catalogue database holding this warehouse's bucketed fact tables."""
-        return "cadenza_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        """The catalogue database holding the bucketed fact tables of this gold version."""
+        return "cadenza_" + hashlib.sha1(self.gold_path("").encode()).hexdigest()[:12]
 
     def _ensure_database(self) -> None:
         self.spark.sql(
@@ -223,7 +245,7 @@ class Warehouse:
         """A stored fact as its bucketed table, declared over its files if this session lacks it."""
         name = f"{self.catalog_database}.{table}"
         path = self.gold_path(table)
-        buckets = self.spark.read.json(self.path("gold", "_fact_layout")).first()["buckets"]
+        buckets = self.spark.read.json(self.gold_path("_fact_layout")).first()["buckets"]
         declared = self.spark.catalog.tableExists(name)
         if declared:
             about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
@@ -247,7 +269,9 @@ class Warehouse:
         return self.spark.table(name)
 
     def read_gold_tables(self) -> dict[str, DataFrame]:
-        return {t: self.read_gold(t) for t in schemas.GOLD_TABLES}
+        """All six tables, of one version."""
+        own = self.pinned()
+        return {t: own.read_gold(t) for t in schemas.GOLD_TABLES}
 
     def read_report(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.report_path(name))
@@ -335,9 +359,8 @@ class Warehouse:
         return self.gold_tables()[table]
 
     def gold_stored(self) -> bool:
-        """True when all six gold tables and the fact layout record are stored."""
-        paths = [self.gold_path(t) for t in schemas.GOLD_TABLES] + [self.path("gold", "_fact_layout")]
-        return all(self._stored(p) for p in paths)
+        """True when a version of the gold tables is published; versions are published whole."""
+        return bool(self.gold_versions())
 
     def gold_tables(self) -> dict[str, DataFrame]:
         """The six stored gold tables, built from matched tracks when any is missing."""
@@ -388,21 +411,34 @@ class Warehouse:
         return row
 
     def build_gold(self, publish: bool = True) -> None:
-        """Build and store the six gold tables from stored matched tracks.
+        """Build the six gold tables from stored matched tracks and publish them as the next version.
+
+        With ``publish``, each table also becomes a temporary view under its own name.
+        """
+        self._check_writable()
+        new = replace(self, gold_folder=self.path("gold", f"unfinished-{uuid.uuid4().hex}"))
+        new._write_gold(self.read_matched())
+        new.forget_tables()
+        published = False
+        while not published:  # another load may publish its version first
+            last = int(([f"{GOLD_VERSION}0"] + self.gold_versions())[-1][1:])
+            published = publish_folder(self.spark, new.gold_folder, self.path("gold", f"{GOLD_VERSION}{last + 1:08d}"))
+        if publish:
+            self.publish()
+
+    def _write_gold(self, matched: DataFrame) -> None:
+        """Store the six tables in this version's folder.
 
         Dimensions are stored first and the facts join the stored dimensions,
         so each table is read from disk with exact size statistics. Both facts
         are bucketed on track_sk with one bucket count, so their join needs no
-        shuffle. With ``publish``, each table also becomes a temporary view
-        under its own name.
+        shuffle.
         """
-        self._check_writable()
-        matched = self.read_matched()
         buckets = self.fact_buckets(matched.count())
 
         def layout() -> None:
             self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
-                "overwrite").json(self.path("gold", "_fact_layout"))
+                "overwrite").json(self.gold_path("_fact_layout"))
 
         run_together(
             layout,
@@ -419,13 +455,11 @@ class Warehouse:
             lambda: self._write_bucketed_fact(fact, "fact_track", buckets),
             lambda: self._write_bucketed_fact(popularity, "fact_track_popularity", buckets),
         )
-        if publish:
-            self.publish()
 
     def publish(self) -> None:
         """Register the stored gold tables as temporary views under their own names."""
-        for table in schemas.GOLD_TABLES:
-            self.read_gold(table).createOrReplaceTempView(table)
+        for name, table in self.read_gold_tables().items():
+            table.createOrReplaceTempView(name)
 
     def write_load_report(self, enforce: bool = True):
         """Store the gold load report, then apply its gate."""

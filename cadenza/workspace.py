@@ -82,6 +82,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, in order; nothing for a missing one."""
+    local = _local_path(path)
+    if local is not None:
+        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    fs, hpath = _hadoop_fs(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def publish_folder(spark: SparkSession, staged: str, final: str) -> bool:
     """Move a finished folder into place in one step; False if ``final`` already exists.
 

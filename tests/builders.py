@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza import schemas
@@ -41,3 +44,13 @@ def warehouse(spark: SparkSession, folder: str, lines: list[dict], origins: list
         write_parquet(origin_rows(spark, origins), origins_path)
     return Warehouse(spark=spark, root=f"{folder}/wh", raw_tracks=f"{folder}/in/raw_tracks.parquet",
                      origins=origins_path, snapshot_date=snapshot_date)
+
+
+def plain_name_key(name: str | None) -> str | None:
+    """The key of an artist or track name, read step by step in plain Python."""
+    if name is None:
+        return None
+    decomposed = unicodedata.normalize("NFD", name)
+    s = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).lower()
+    s = re.sub(r"[(\[][^\n]*?[)\]]", " ", s)
+    return re.sub(r"[^a-z0-9]+", " ", s).strip(" ")

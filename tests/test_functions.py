@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.functions import artist_key, decade_of, lenient_double, lenient_int, primary_artist_key
+from tests.builders import plain_name_key
 
 KEY_CASES = [
     ("Beyoncé", "beyonce"),
@@ -121,18 +122,6 @@ def test_lenient_numbers_match_a_plain_python_reading(spark):
         assert r["i"] == _reference_int(r["v"]), r["v"]
 
 
-def _reference_key(name):
-    import re
-    import unicodedata
-
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", name)
-    s = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).lower()
-    s = re.sub(r"[(\[][^\n]*?[)\]]", " ", s)
-    return re.sub(r"[^a-z0-9]+", " ", s).strip(" ")
-
-
 def test_artist_key_matches_a_plain_python_reading(spark):
     import random
 
@@ -143,4 +132,4 @@ def test_artist_key_matches_a_plain_python_reading(spark):
     texts += [f"x{chr(cp)}y ({chr(cp)}) {chr(cp)}" for cp in range(0x80, 0x3000)]
     df = spark.createDataFrame([(t,) for t in texts], "name string")
     for r in df.select("name", artist_key("name").alias("k")).collect():
-        assert r["k"] == _reference_key(r["name"]), repr(r["name"])
+        assert r["k"] == plain_name_key(r["name"]), repr(r["name"])

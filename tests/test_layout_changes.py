@@ -28,7 +28,7 @@ def test_facts_rewritten_with_other_buckets_join_in_an_open_session(spark, scrat
     rows = other.read.parquet(path).collect()
     facts = other.createDataFrame(rows, other.read.parquet(path).schema)
     old = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()["data_type"]
-    layout = f"{wh.path('gold')}/_fact_layout"
+    layout = wh.gold_path("_fact_layout")
     buckets = int(old) + 5
     for name in ("fact_track", "fact_track_popularity"):
         where = wh.gold_path(name)
@@ -43,10 +43,10 @@ def test_facts_rewritten_with_other_buckets_join_in_an_open_session(spark, scrat
 
 
 def test_json_bodies_with_more_text_are_not_valid(spark):
-    bodies = ['{"a": 1}', ' [1, 2] ', "null", "7", '{"a": 1} trailing', "502 Bad Gateway", '{"a": 1}, {"b": 2}', "", "[1", None]
+    bodies = ['{"a": 1}', ' [1, 2] ', "null", "7", '{"a": 1}] x', "1],[2", '1}, {"body": 2', '{"a": 1} trailing', "502 Bad Gateway", '{"a": 1}, {"b": 2}', "", "[1", None]
     kinds = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string").orderBy("i")
     found = [r.k for r in kinds.select(json_kind(parse_body("body")).alias("k")).collect()]
-    assert found == ["object", "array", "null", "scalar", None, None, None, None, None, None]
+    assert found == ["object", "array", "null", "scalar", *[None] * 9]
 
 
 def test_csv_columns_are_found_by_name_and_may_be_compressed(spark, scratch):
