@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import datetime
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza import schemas
-from cadenza.plans import analytics, identity, profiling, quality, responses, stages
+from cadenza.plans import analytics, audience, confounders, fuzzy_match, identity, profiling, quality, responses, stages
 from cadenza.plans import bronze as bronze_plan
 from cadenza.plans import silver as silver_plan
 from cadenza.plans.warehouse import Warehouse
 from cadenza.sources.sinks import read_csv_back, write_csv, write_json_lines, write_parquet
 from cadenza.sources.tables import read_artist_origins, read_raw_tracks, read_responses, table_path
+from cadenza.workspace import checkpoint_root, source_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -530,3 +532,40 @@ def lookup_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
         "feature": _responses(spark, source_dir, "feature_responses"),
     }
     return responses.lookup_retry_report(logs)
+
+
+def audience_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the delivered audience counts to the stored ones; return each track's counts as periods of validity."""
+    delivered = source_fingerprint(spark, source_dir, ("audience_counts",))
+    folder = f"{checkpoint_root(spark)}/cadenza-audience/{delivered}"
+    counts = spark.read.parquet(table_path(source_dir, "audience_counts"))
+    return audience.history(audience.add_delivery(counts, folder, uuid.uuid4().hex))
+
+
+def popularity_vs_audience(spark: SparkSession, source_dir: str, date: datetime.date | None = None) -> DataFrame:
+    """How popularity goes with listeners and plays, as these were known at ``date``, by default the load date."""
+    wh = _warehouse(spark, source_dir)
+    tracks = wh.silver().select("track_id", "popularity")
+    periods = audience.history(audience.daily_counts(spark.read.parquet(table_path(source_dir, "audience_counts"))))
+    return audience.popularity_vs_audience(tracks, periods, date or wh.snapshot_date)
+
+
+def popularity_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feature: rank correlation with popularity over all tracks, and with genre and year held equal."""
+    return confounders.popularity_drivers(_gold(spark, source_dir))
+
+
+def country_sound_beyond_genre(spark: SparkSession, source_dir: str, min_tracks: int = 30) -> DataFrame:
+    """Per country and feature: the mean, and what the genres of its tracks alone would give."""
+    return confounders.country_sound_beyond_genre(_warehouse(spark, source_dir).matched(), min_tracks)
+
+
+def genre_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of genres that share tracks in the raw lines."""
+    return confounders.genre_overlap(_raw(spark, source_dir))
+
+
+def fuzzy_artist_match(spark: SparkSession, source_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Tracks without a known origin, with the recording whose artist, title and duration are most like theirs."""
+    recordings = spark.read.parquet(table_path(source_dir, "recordings"))
+    return fuzzy_match.fuzzy_artist_match(_warehouse(spark, source_dir).matched(), recordings, threshold)
