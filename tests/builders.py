@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza import schemas
@@ -54,3 +55,10 @@ def plain_name_key(name: str | None) -> str | None:
     s = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M")).lower()
     s = re.sub(r"[(\[][^\n]*?[)\]]", " ", s)
     return re.sub(r"[^a-z0-9]+", " ", s).strip(" ")
+
+
+def connect_duckdb() -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the function that the reference SQL calls."""
+    con = duckdb.connect()
+    con.create_function("name_key", plain_name_key, ["VARCHAR"], "VARCHAR", null_handling="special")
+    return con

@@ -91,18 +91,27 @@ def test_building_a_worklist_runs_nothing(spark):
     assert artist_worklist(names, 5).columns == ["artist_name"]
 
 
-def test_lookup_join_salts_hot_keys_and_keeps_rows(spark):
+def test_lookup_join_spreads_hot_and_missing_keys(spark):
     from cadenza.operators import lookup_join
 
-    big = spark.range(0, 6000).select(
-        F.col("id").cast("string").alias("row"),
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 11 == 0, F.lit(None))
-        .otherwise((F.col("id") % 50).cast("string")).alias("k"))
-    lookup = spark.range(0, 50).select(F.col("id").cast("string").alias("k"), (F.col("id") * 2).alias("v")) \
-        .unionByName(spark.createDataFrame([("hot", 999)], "k string, v bigint"))
-    want = sorted(map(tuple, big.join(lookup, "k", "left").select("row", "k", "v").collect()), key=str)
-    for rows in (10, 1_000_000):  # shuffled with salting, then broadcast
-        got = lookup_join(big, lookup, "k", "left", broadcast_rows=rows, salts=8, salt_by=["row"])
-        assert sorted(map(tuple, got.select("row", "k", "v").collect()), key=str) == want
-    salted = lookup_join(big, lookup, "k", "left", broadcast_rows=10, salts=8, salt_by=["row"])
-    assert "__salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    key = F.when(F.col("row") % 3 == 0, "hot").when(F.col("row") % 5 == 1, None).otherwise(F.concat(F.lit("k"), F.col("row") % 997))
+    big = spark.range(60_000).toDF("row").withColumn("k", key)
+    lookup = spark.range(990).select(F.concat(F.lit("k"), "id").alias("k"), F.col("id").alias("v")).union(
+        spark.createDataFrame([("hot", -1), (None, -2)], "k string, v long"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for how in ("left", "inner"):
+            expected = big.join(lookup, "k", how)
+            for limit in (0, 1 << 20):
+                got = lookup_join(big, lookup, "k", how, broadcast_bytes=limit, salt_by=["row"])
+                assert got.columns == expected.columns
+                assert got.exceptAll(expected).isEmpty() and got.count() == expected.count()
+        split = lookup_join(big, lookup, "k", broadcast_bytes=0, salt_by=["row"])
+        tasks = sorted(r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect())
+        assert len(tasks) == 8 and tasks[-1] <= 3 * tasks[4]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

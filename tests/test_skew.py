@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
 
 from cadenza import jobs
 from cadenza.plans.sql import reference_sql
 from cadenza.sources.sinks import write_parquet
-from tests.builders import origin_rows, raw_lines
+from tests.builders import connect_duckdb, origin_rows, raw_lines
 from tests.conftest import assert_same_rows
 
 QUERIES = (
@@ -43,7 +42,7 @@ def skewed(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_skewed_input_matches_reference_sql(spark, skewed, name):
-    con = duckdb.connect()
+    con = connect_duckdb()
     for t in ("raw_tracks", "artist_origins"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{skewed}/{t}.parquet/*.parquet')")
     for t in ("artist_responses", "track_responses", "feature_responses"):
@@ -65,7 +64,7 @@ def test_salted_origin_join_equals_broadcast_join(spark, skewed):
     tracks = silver_plan.clean_tracks(to_bronze(read_raw_tracks(spark, f"{skewed}/raw_tracks.parquet")))
     lookup = silver_plan.origin_lookup_by_key(read_artist_origins(spark, f"{skewed}/artist_origins.parquet"))
     broadcast = lookup_join(tracks, lookup, "artist_key", "left", salt_by=["track_id"])
-    salted = lookup_join(tracks, lookup, "artist_key", "left", broadcast_rows=0, salts=16, salt_by=["track_id"])
+    salted = lookup_join(tracks, lookup, "artist_key", "left", broadcast_bytes=0, salt_by=["track_id"])
     assert "__salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     cols = ["track_id", "artist_key", "country", "area", "mb_artist_mbid"]
     assert sorted(map(tuple, salted.select(*cols).collect()), key=str) == sorted(
