@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import ALPHABETIC, WordTable, bounded_sample, stored, words_of
@@ -41,7 +41,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.binary(), pa.int64()))],
-            ["lang", "word", "n"],
+            ["lang", "entry", "n"],
         )
 
 
@@ -59,31 +59,48 @@ def _log_frequencies(counts: dict[bytes, np.ndarray]) -> dict[bytes, np.ndarray]
     return dict(zip(counts, np.log(n / n.sum(axis=0)).astype(np.float32)))
 
 
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts: dict[tuple[str, str], int] = {}
+        for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)):
+            for size in range(1, LONGEST_GRAM + 1):
+                for gram in grams_of(word, size):
+                    counts[lang, gram] = counts.get((lang, gram), 0) + n
+        langs, grams = zip(*counts) if counts else ((), ())
+        keys = pa.array([g.encode(errors="replace") for g in grams], pa.binary())
+        columns = pa.array(langs, pa.string()), keys, pa.array(list(counts.values()), pa.int64())
+        yield pa.RecordBatch.from_arrays(list(columns), ["lang", "entry", "n"])
+
+
+def _commonest(counted: DataFrame, languages: list[str], most: int) -> dict[bytes, np.ndarray]:
+    """Counts by language of the entries that are among the commonest of some language, ``most`` in all at most."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "entry"))
+    share = most // max(1, len(languages))
+    kept = counted.withColumn("place", place).where(F.col("place") <= share).select("entry").distinct()
+    columns = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)) for x in languages]
+    if not languages:
+        return {}
+    rows = counted.join(kept, "entry").groupBy("entry").agg(*columns).collect()
+    return {bytes(r[0]): np.array(r[1:], float) for r in sorted(rows)}
+
+
 def train(
     labelled: DataFrame, max_documents: int = 20_000, max_words: int = 50_000, max_grams: int = 60_000
 ) -> LanguageModel:
     """Learn from columns doc_id, text and lang; rows without either text or lang are left out.
 
-    ``max_documents`` bounds the sample it learns from, ``max_words`` and
-    ``max_grams`` the entries the model keeps. N-grams are counted over the kept words.
+    ``max_documents`` bounds the sample it learns from, ``max_words`` and ``max_grams`` the entries the model
+    keeps. Each language has its part in all three, so that rare ones are learnt too. N-grams are counted over all
+    words of the sample. Repeated rows count as often as they occur; without any row, every text is undetermined.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    texts = bounded_sample(usable.select("doc_id", "lang", "text"), "doc_id", max_documents)
-    counted = texts.select("lang", F.col("text").cast("binary")).mapInArrow(_word_counts, "lang string, word binary, n long")
-    counted = stored(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    languages = sorted(r[0] for r in counted.select("lang").distinct().collect())
-    columns = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
-    table = counted.groupBy("word").agg(F.sum("n").alias("total"), *columns)
-    rows = table.orderBy(F.desc("total"), "word").limit(max_words).collect()
-    words = {bytes(r[0]): np.array(r[2:], float) for r in rows}
-    grams: dict[bytes, np.ndarray] = {}
-    for word, n in words.items():
-        for size in range(1, LONGEST_GRAM + 1):
-            for gram in grams_of(word, size):
-                key = gram.encode(errors="replace")
-                grams[key] = grams.get(key, 0) + n
-    common = sorted(grams, key=lambda g: (-grams[g].sum(), g))[:max_grams]
-    return LanguageModel(languages, _log_frequencies(words), _log_frequencies({g: grams[g] for g in common}))
+    texts = bounded_sample(usable.select("doc_id", "lang", "text"), "doc_id", max_documents, by="lang")
+    counted = texts.select("lang", F.col("text").cast("binary")).mapInArrow(_word_counts, "lang string, entry binary, n long")
+    words = stored(counted.groupBy("lang", "entry").agg(F.sum("n").alias("n")))
+    languages = sorted(r[0] for r in words.select("lang").distinct().collect())
+    grams = words.mapInArrow(_gram_counts, "lang string, entry binary, n long").groupBy("lang", "entry").agg(F.sum("n").alias("n"))
+    found = (_log_frequencies(_commonest(*c)) for c in ((words, languages, max_words), (stored(grams), languages, max_grams)))
+    return LanguageModel(languages, *found)
 
 
 class _Scorer:

@@ -68,12 +68,23 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
 
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows at most, chosen by a hash of ``key``: the same under any partitioning."""
-    n = df.count()
-    if n <= rows:
-        return df
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * rows / n))
+def bounded_sample(df: DataFrame, key: str, rows: int, by: str | None = None) -> DataFrame:
+    """About ``rows`` rows at most, chosen by a hash of ``key``: the same under any partitioning.
+
+    With ``by``, a column of few different values, each value gets an equal part of the rows, and what a rare one
+    doesn't need goes to the others. Rare values thus stay in the sample however large the table is.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1_000_000))
+    if by is None:
+        n = df.count()
+        return df if n <= rows else df.where(place < int(1_000_000 * rows / n))
+    counts = sorted((n, value) for value, n in df.where(F.col(by).isNotNull()).groupBy(by).count().collect())
+    chosen = F.lit(False)
+    for i, (n, value) in enumerate(counts):
+        taken = min(n, rows / (len(counts) - i))
+        rows -= taken
+        chosen = F.when(F.col(by) == value, place < int(1_000_000 * taken / n)).otherwise(chosen)
+    return df.where(chosen)
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
