@@ -3,7 +3,7 @@
 A word enters as a hashed embedding of its own and the mean embedding of its
 character trigrams, so that unseen forms of a toxic word are recognised. Two gated recurrent
 layers read a window of words in both directions, attention pools their states,
-and a logistic output scores the window. Windows overlap by a quarter and cover the
+and a logistic output scores the window. Windows overlap and cover the
 whole text; a document is as toxic as its worst window.
 
 The network is trained in numpy. Labels belong to documents, so training first
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.text import WordTable, bounded_sample, words_of
 
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and words from one window to the next in training and in scoring.
+WINDOW, TRAINING_STRIDE, STRIDE = 32, 24, 12
 HIDDEN = 8
 WORD_ROWS, WORD_SIZE = 8192, 8
 GRAM_ROWS, GRAM_SIZE = 4096, 12
@@ -46,9 +47,9 @@ def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (mixed >> np.uint32(16)).astype(np.int64) % GRAM_ROWS, counts
 
 
-def windows(n_words: int) -> np.ndarray:
+def windows(n_words: int, stride: int = STRIDE) -> np.ndarray:
     """Starts of the overlapping windows over a text of so many words; at least one."""
-    return np.arange(0, max(1, n_words - (WINDOW - STRIDE)), STRIDE)
+    return np.arange(0, max(1, n_words - (WINDOW - stride)), stride)
 
 
 class Network:
@@ -160,7 +161,7 @@ class _Trainer:
         self.net, self.rng, self.labels = Network(seed), np.random.default_rng(seed), labels.astype(np.float32)
         numbers: dict[bytes, int] = {b"": 0}
         docs = [np.array([numbers.setdefault(w, len(numbers)) for w in words_of(t)], np.int64) for t in texts]
-        starts = [windows(len(d)) for d in docs]
+        starts = [windows(len(d), TRAINING_STRIDE) for d in docs]
         self.doc = np.repeat(np.arange(len(docs)), [len(s) for s in starts])
         self.words = np.zeros((len(self.doc), WINDOW), np.int64)
         self.lengths = np.zeros(len(self.doc), np.int64)
