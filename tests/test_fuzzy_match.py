@@ -31,7 +31,7 @@ def _letters(name: str | None) -> str:
 @pytest.mark.parametrize("threshold", [0.9, 0.7])
 def test_similar_texts_equal_all_pairs(spark, threshold):
     rng = random.Random(8)
-    base = ["".join(rng.choice("abcd") for _ in range(rng.randrange(1, 36))) for _ in range(40)]
+    base = ["".join(rng.choice("abcd") for _ in range(rng.choice([*range(1, 60), 300]))) for _ in range(40)]
 
     def slip(text: str) -> str:
         letters = list(text)
