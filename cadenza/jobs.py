@@ -24,6 +24,7 @@ from cadenza.plans import silver as silver_plan
 from cadenza.plans.warehouse import Warehouse
 from cadenza.sources.sinks import read_csv_back, write_csv, write_json_lines, write_parquet
 from cadenza.sources.tables import read_artist_origins, read_raw_tracks, read_responses, table_path
+from cadenza.streaming import ingest_available, refresh_silver
 from cadenza.workspace import checkpoint_root, source_fingerprint
 
 log = logging.getLogger(__name__)
@@ -115,12 +116,29 @@ def extract_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.extract_stage(_run(spark, source_dir))
 
 
-def bronze_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest the raw track files as a stream into bronze; return the final bronze rows."""
-    from cadenza.streaming.bronze_stream import ingest_available
+def _stream_folder(spark: SparkSession, source_dir: str, layer: str) -> str:
+    """Where a stream over these input files keeps its progress, so that a rerun goes on from there."""
+    return f"{checkpoint_root(spark)}/cadenza-streams/{source_fingerprint(spark, source_dir, ('raw_tracks',))}/{layer}"
 
-    wh = _run(spark, source_dir)
-    return ingest_available(spark, source_dir, wh.path("stream"), file_glob="raw_tracks*.parquet")
+
+def bronze_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest the raw track files as a stream into bronze; return the final bronze rows.
+
+    A rerun over the same files goes on where the last one stopped. Name a ``work_dir`` for a folder in which more
+    files keep arriving.
+    """
+    work_dir = work_dir or _stream_folder(spark, source_dir, "bronze")
+    return ingest_available(spark, source_dir, work_dir, file_glob="raw_tracks*.parquet")
+
+
+def stream_silver_tracks(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Add the raw track files that have arrived to a silver store; return its tracks.
+
+    The rows equal those of a batch run over all files, whatever their order. Reruns and ``work_dir`` as for
+    :func:`bronze_stream_ingest`.
+    """
+    work_dir = work_dir or _stream_folder(spark, source_dir, "silver")
+    return refresh_silver(spark, source_dir, work_dir, file_glob="raw_tracks*.parquet")
 
 
 def bronze_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:

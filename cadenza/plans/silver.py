@@ -44,12 +44,16 @@ def typed_tracks(bronze: DataFrame, blank_as_null: bool = False) -> DataFrame:
 
 
 def clean_tracks(bronze: DataFrame, blank_as_null: bool = False) -> DataFrame:
-    """One row per track id: its most popular line (NULL popularity lowest).
+    """One row per track id, typed: its best line (see :func:`best_lines`)."""
+    return best_lines(typed_tracks(bronze, blank_as_null))
+
+
+def best_lines(typed: DataFrame) -> DataFrame:
+    """Each track's most popular line (NULL popularity lowest).
 
     Remaining ties go to the line whose silver columns, compared in order,
     are smallest with NULLs last, so the choice never depends on file order.
     """
-    typed = typed_tracks(bronze, blank_as_null)
     order = [F.col("popularity").desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in schemas.SILVER_COLUMNS if c != "track_id"
     ]

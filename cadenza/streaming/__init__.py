@@ -1,5 +1,6 @@
-"""Structured Streaming jobs: continuous bronze ingest."""
+"""Structured Streaming jobs: continuous bronze ingest, and silver tracks kept current."""
 
 from cadenza.streaming.bronze_stream import ingest_available, start_bronze_stream
+from cadenza.streaming.silver_stream import refresh_silver, start_silver_stream
 
-__all__ = ["ingest_available", "start_bronze_stream"]
+__all__ = ["ingest_available", "refresh_silver", "start_bronze_stream", "start_silver_stream"]
