@@ -18,7 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza import schemas
-from cadenza.plans import analytics, audience, confounders, fuzzy_match, identity, profiling, quality, responses, stages
+from cadenza.plans import (
+    analytics,
+    audience,
+    confounders,
+    fuzzy_match,
+    identity,
+    origin_update,
+    profiling,
+    quality,
+    responses,
+    stages,
+)
 from cadenza.plans import bronze as bronze_plan
 from cadenza.plans import silver as silver_plan
 from cadenza.plans.warehouse import Warehouse
@@ -272,6 +283,11 @@ def load_origin_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ARTIST_ORIGINS).json(path)
 
 
+def apply_origin_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Update the published catalogue from a delivered lookup; return every track whose origin changes, old and new."""
+    return origin_update.update_origins(_run(spark, source_dir), load_origin_lines(spark, source_dir))
+
+
 def track_search_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per found service track in the latest good response of each batch request."""
     return responses.track_search_hits(_responses(spark, source_dir, "track_responses"))

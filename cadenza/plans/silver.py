@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import schemas
@@ -93,15 +93,17 @@ def match_origins(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     split across tasks (see :func:`lookup_join`).
     """
     joined = lookup_join(silver, lookup, "artist_key", "left", salt_by=["track_id"])
-    label = (
-        F.when(F.col("country").isNotNull() | F.col("area").isNotNull(), F.lit(schemas.MATCHED_BY_KEY))
-        .otherwise(F.lit(schemas.NO_MATCH))
-    )
     return joined.select(
-        *schemas.SILVER_COLUMNS, *schemas.ORIGIN_COLUMNS, label.alias("match_method")
+        *schemas.SILVER_COLUMNS, *schemas.ORIGIN_COLUMNS, match_label("country", "area").alias("match_method")
     )
 
 
+def match_label(country: str, area: str) -> Column:
+    """How a track with this origin matched."""
+    known = F.col(country).isNotNull() | F.col(area).isNotNull()
+    return F.when(known, F.lit(schemas.MATCHED_BY_KEY)).otherwise(F.lit(schemas.NO_MATCH))
+
+
 def match_summary(matched: DataFrame) -> DataFrame:
     """One row: total rows, matched rows (by label) and their percentage."""
     total = F.count(F.lit(1))

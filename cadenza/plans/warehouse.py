@@ -1,13 +1,16 @@
 """The stored layers of one catalogue, and the stage steps that replace them.
 
 Layers live under one root: ``bronze/`` (partitioned by decade), ``silver/``,
-``matched/``, ``gold/<version>/<table>/`` and ``reports/``. Each step reads the stored
+``matched/<gold version before it>/``, ``gold/<version>/<table>/`` and ``reports/``. Each step reads the stored
 output of the step before it, never a recomputation, so any step can be
 restarted alone after a stop, and every rerun replaces its layer whole.
 
 The gold tables belong together, so a load writes them into a folder of its own and then
 publishes them as the next version by one rename. Until then, and after a load that stopped
 halfway, readers see the version before. Whoever has started to read a version keeps it.
+
+An update of a part of the catalogue (see :mod:`cadenza.plans.origin_update`) publishes a version that holds only the
+tables it changed, the matched tracks among them. The other tables are those of the versions before.
 """
 
 from __future__ import annotations
@@ -47,13 +50,15 @@ FACT_KEY = "track_sk"
 BUCKETED_FACTS = ("fact_track", "fact_track_popularity")
 # Version of the stored layout; bumped whenever stored layers change shape, so
 # layers written by an older version are never read as current ones.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 # Aim for about this many fact rows per bucket, between the session's core
 # count and an upper bound on the number of buckets.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 16_384
 # First letter of the folder of each published gold version; a number follows.
 GOLD_VERSION = "v"
+# Name of the matched tracks within a gold version that replaced them as well.
+MATCHED_IN_GOLD = "matched_tracks"
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -164,7 +169,11 @@ class Warehouse:
 
     @property
     def matched_path(self) -> str:
-        return self.path("matched")
+        """The newest matched tracks: those of the last match, or those that a gold version has replaced since."""
+        found = [(v, 0, self.path("gold", v, MATCHED_IN_GOLD)) for v in self.gold_versions()]
+        found += [(v, 1, self.path("matched", v)) for v in folder_names(self.spark, self.path("matched"))]
+        stored = (path for _, _, path in sorted(found, reverse=True) if self._stored(path))
+        return next(stored, self.path("matched", "none"))
 
     def gold_versions(self) -> list[str]:
         """Names of the published versions of the gold tables, oldest first."""
@@ -175,8 +184,20 @@ class Warehouse:
         versions = self.gold_versions()
         return replace(self, gold_folder=self.path("gold", versions[-1])) if versions and not self.gold_folder else self
 
+    @property
+    def version_folder(self) -> str:
+        """The folder of the gold version that is read or written."""
+        return self.pinned().gold_folder or self.path("gold", "none")
+
     def gold_path(self, table: str) -> str:
-        return f"{self.pinned().gold_folder or self.path('gold', 'none')}/{table}"
+        """Where a table of this gold version lies: in its own folder, or in that of the last version that changed it."""
+        own = self.version_folder
+        version = own.rsplit("/", 1)[1]
+        if version.startswith(GOLD_VERSION) and not self._stored(f"{own}/{table}"):
+            for earlier in reversed([v for v in self.gold_versions() if v < version]):
+                if self._stored(self.path("gold", earlier, table)):
+                    return self.path("gold", earlier, table)
+        return f"{own}/{table}"
 
     def report_path(self, name: str) -> str:
         return self.path("reports", name)
@@ -221,7 +242,7 @@ class Warehouse:
     @property
     def catalog_database(self) -> str:
         """The catalogue database holding the bucketed fact tables of this gold version."""
-        return "cadenza_" + hashlib.sha1(self.gold_path("").encode()).hexdigest()[:12]
+        return "cadenza_" + hashlib.sha1(self.version_folder.encode()).hexdigest()[:12]
 
     def _ensure_database(self) -> None:
         self.spark.sql(
@@ -233,7 +254,18 @@ class Warehouse:
         cores = self.spark.sparkContext.defaultParallelism
         return max(cores, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
 
-    def _write_bucketed_fact(self, df: DataFrame, table: str, buckets: int) -> None:
+    def stored_buckets(self) -> int:
+        """Bucket count of the stored facts."""
+        path = self.gold_path("_fact_layout")
+        if not self._stored(path):
+            return self._from_upstream("fact layout").stored_buckets()
+        return self.spark.read.json(path).first()["buckets"]
+
+    def write_layout(self, buckets: int) -> None:
+        layout = self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1)
+        layout.write.mode("overwrite").json(self.gold_path("_fact_layout"))
+
+    def write_bucketed_fact(self, df: DataFrame, table: str, buckets: int) -> None:
         """Replace a fact as a table bucketed and sorted on track_sk, one file per bucket."""
         self._ensure_database()
         (df.repartition(buckets, FACT_KEY).write.mode("overwrite")
@@ -245,7 +277,7 @@ class Warehouse:
         """A stored fact as its bucketed table, declared over its files if this session lacks it."""
         name = f"{self.catalog_database}.{table}"
         path = self.gold_path(table)
-        buckets = self.spark.read.json(self.gold_path("_fact_layout")).first()["buckets"]
+        buckets = self.stored_buckets()
         declared = self.spark.catalog.tableExists(name)
         if declared:
             about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
@@ -394,7 +426,8 @@ class Warehouse:
         """
         self._check_writable()
         lookup = silver_plan.origin_lookup_by_key(read_artist_origins(self.spark, self.origins))
-        write_parquet(silver_plan.match_origins(self.read_silver(), lookup), self.matched_path)
+        path = self.path("matched", f"{GOLD_VERSION}{self.last_version():08d}")
+        write_parquet(silver_plan.match_origins(self.read_silver(), lookup), path)
         summary = silver_plan.match_summary(self.read_matched()).first()
         log.info("matched: %s of %s tracks (%.2f%%)", summary["matched"], summary["total"],
                  summary["matched_pct"])
@@ -415,17 +448,27 @@ class Warehouse:
 
         With ``publish``, each table also becomes a temporary view under its own name.
         """
-        self._check_writable()
-        new = replace(self, gold_folder=self.path("gold", f"unfinished-{uuid.uuid4().hex}"))
+        new = self.new_version()
         new._write_gold(self.read_matched())
-        new.forget_tables()
-        published = False
-        while not published:  # another load may publish its version first
-            last = int(([f"{GOLD_VERSION}0"] + self.gold_versions())[-1][1:])
-            published = publish_folder(self.spark, new.gold_folder, self.path("gold", f"{GOLD_VERSION}{last + 1:08d}"))
+        while not self.publish_version(new, after=self.last_version()):
+            pass  # another load has published its version first
         if publish:
             self.publish()
 
+    def last_version(self) -> int:
+        """Number of the last published gold version; 0 before the first."""
+        return int(([f"{GOLD_VERSION}0"] + self.gold_versions())[-1][1:])
+
+    def new_version(self) -> "Warehouse":
+        """This warehouse, writing its gold tables into a folder that no reader sees yet."""
+        self._check_writable()
+        return replace(self, gold_folder=self.path("gold", f"unfinished-{uuid.uuid4().hex}"))
+
+    def publish_version(self, new: "Warehouse", after: int) -> bool:
+        """Publish what ``new`` has written as the version that follows number ``after``; False if that one exists."""
+        new.forget_tables()
+        return publish_folder(self.spark, new.version_folder, self.path("gold", f"{GOLD_VERSION}{after + 1:08d}"))
+
     def _write_gold(self, matched: DataFrame) -> None:
         """Store the six tables in this version's folder.
 
@@ -435,13 +478,8 @@ class Warehouse:
         shuffle.
         """
         buckets = self.fact_buckets(matched.count())
-
-        def layout() -> None:
-            self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
-                "overwrite").json(self.gold_path("_fact_layout"))
-
         run_together(
-            layout,
+            lambda: self.write_layout(buckets),
             lambda: write_parquet(gold_plan.dim_genre(matched), self.gold_path("dim_genre")),
             lambda: write_parquet(gold_plan.dim_time(matched), self.gold_path("dim_time")),
             lambda: write_parquet(gold_plan.dim_region(matched), self.gold_path("dim_region")),
@@ -452,8 +490,8 @@ class Warehouse:
                                     self.read_gold("dim_genre"), self.read_gold("dim_time"))
         popularity = gold_plan.fact_track_popularity(matched, self.snapshot_date)
         run_together(
-            lambda: self._write_bucketed_fact(fact, "fact_track", buckets),
-            lambda: self._write_bucketed_fact(popularity, "fact_track_popularity", buckets),
+            lambda: self.write_bucketed_fact(fact, "fact_track", buckets),
+            lambda: self.write_bucketed_fact(popularity, "fact_track_popularity", buckets),
         )
 
     def publish(self) -> None:

@@ -12,7 +12,7 @@ def test_a_stopped_load_leaves_the_last_version_and_a_rerun_replaces_it(spark, s
     wh = warehouse(spark, scratch, [{"track_id": "a"}, {"track_id": "b", "genre": "rock"}], None)
     wh.ensure_built()
     before = wh.read_gold_tables()
-    written = Warehouse._write_bucketed_fact
+    written = Warehouse.write_bucketed_fact
 
     def stop_at_the_second_fact(self, df, table, buckets):
         if table == "fact_track_popularity":
@@ -21,7 +21,7 @@ def test_a_stopped_load_leaves_the_last_version_and_a_rerun_replaces_it(spark, s
 
     wh.build_matched()
     with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "_write_bucketed_fact", stop_at_the_second_fact)
+        patch.setattr(Warehouse, "write_bucketed_fact", stop_at_the_second_fact)
         with pytest.raises(RuntimeError, match="stopped"):
             wh.build_gold()
     assert wh.gold_versions() == ["v00000001"]
