@@ -59,7 +59,7 @@ class WordTokenizer:
 
     SEPARATOR = "\x01"
 
-    def __init__(self, path: str, size: int = 1_000_000):
+    def __init__(self, path: str, size: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
