@@ -6,6 +6,8 @@ the shared warehouse kept for exactly these inputs, built whole on first use.
 Jobs that write (a stage, a report, a worklist, a lookup file) write into a
 private run folder of their own, reading the stored layers before their stage
 from the shared warehouse, so no job ever rewrites a layer another job reads.
+Worklists, lookup files and exports become the newest version in a fixed folder
+for each folder of input tables, where other programs find them (see :func:`newest_output`).
 """
 
 from __future__ import annotations
@@ -34,9 +36,9 @@ from cadenza.plans import bronze as bronze_plan
 from cadenza.plans import silver as silver_plan
 from cadenza.plans.warehouse import Warehouse
 from cadenza.sources.sinks import read_csv_back, write_csv, write_json_lines, write_parquet
-from cadenza.sources.tables import read_artist_origins, read_raw_tracks, read_responses, table_path
+from cadenza.sources.tables import read_artist_origins, read_lines, read_raw_tracks, read_responses, table_path
 from cadenza.streaming import ingest_available, refresh_silver
-from cadenza.workspace import checkpoint_root, source_fingerprint
+from cadenza.workspace import checkpoint_root, newest_version, source_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +65,15 @@ def _responses(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_responses(spark, table_path(source_dir, name))
 
 
+def newest_output(spark: SparkSession, source_dir: str, name: str) -> str | None:
+    """Path of the newest version of an output that a job over ``source_dir`` has written; None before the first.
+
+    Names: artist_names and track_batches (worklists), artist_origins and audio_features (lookup files),
+    rejected_origin_lines, track_sample_csv.
+    """
+    return newest_version(spark, _run(spark, source_dir).output_folder(name))
+
+
 # Stages and layers -------------------------------------------------------------
 
 def ingest_tracks_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,9 +90,14 @@ def clean_tracks_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read_silver()
 
 
-def match_track_origins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build matched tracks from stored silver and the origins file; return them."""
+def match_track_origins(spark: SparkSession, source_dir: str, origins: str | None = None) -> DataFrame:
+    """Build matched tracks from stored silver and an origin lookup; return them.
+
+    The lookup is the table in ``source_dir``, unless ``origins`` names another, such as a lookup file written
+    by :func:`flatten_artist_responses` or :func:`load_origin_lines`.
+    """
     wh = _run(spark, source_dir)
+    wh.origins = origins or wh.origins
     wh.build_matched()
     return wh.read_matched()
 
@@ -160,16 +176,16 @@ def bronze_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_track_sample_csv(spark: SparkSession, source_dir: str, n: int = 1000) -> DataFrame:
     """Write the first ``n`` raw lines as one headed CSV and return what reads back."""
     wh = _run(spark, source_dir)
-    path = wh.path("exports", "track_sample_csv")
-    write_csv(bronze_plan.first_lines(_raw(spark, source_dir), n), path, single_file=True)
+    lines = bronze_plan.first_lines(_raw(spark, source_dir), n)
+    path = wh.write_output("track_sample_csv", lambda path: write_csv(lines, path, single_file=True), ".csv")
     return read_csv_back(spark, path)
 
 
 def artist_lookup_worklist(spark: SparkSession, source_dir: str, n: int | None = 200) -> DataFrame:
     """Write the artist-name worklist where the lookup client reads it; return it."""
     wh = _run(spark, source_dir)
-    path = wh.path("worklists", "artist_names")
-    write_json_lines(bronze_plan.artist_worklist(_raw(spark, source_dir), n), path)
+    names = bronze_plan.artist_worklist(_raw(spark, source_dir), n)
+    path = wh.write_output("artist_names", lambda path: write_json_lines(names, path), ".jsonl")
     return spark.read.schema("artist_name string").json(path)
 
 
@@ -182,9 +198,8 @@ def track_request_batches(spark: SparkSession, source_dir: str, n: int | None =
                           size: int = 40) -> DataFrame:
     """Write the track request batches where the lookup client reads them; return them."""
     wh = _run(spark, source_dir)
-    path = wh.path("worklists", "track_batches")
     batches = bronze_plan.request_batches(bronze_plan.track_worklist(_raw(spark, source_dir), n), size)
-    write_json_lines(batches, path)
+    path = wh.write_output("track_batches", lambda path: write_json_lines(batches, path), ".jsonl")
     return spark.read.schema("batch bigint, ids string, n_ids int").json(path)
 
 
@@ -256,16 +271,16 @@ def fact_track_popularity(spark: SparkSession, source_dir: str, load_date: datet
 def flatten_artist_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the origin lookup file from landed artist responses; return what reads back."""
     wh = _run(spark, source_dir)
-    path = wh.path("lookups", "artist_origins.jsonl")
-    write_json_lines(responses.flatten_artist_responses(_responses(spark, source_dir, "artist_responses")), path)
+    found = responses.flatten_artist_responses(_responses(spark, source_dir, "artist_responses"))
+    path = wh.write_output("artist_origins", lambda path: write_json_lines(found, path), ".jsonl")
     return spark.read.schema(schemas.ARTIST_ORIGINS).json(path)
 
 
 def enrich_tracks_from_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the origin lookup from landed artist responses, match all silver tracks against it; return them."""
     wh = _run(spark, source_dir)
-    wh.origins = wh.path("lookups", "artist_origins.jsonl")
-    write_json_lines(responses.flatten_artist_responses(_responses(spark, source_dir, "artist_responses")), wh.origins)
+    found = responses.flatten_artist_responses(_responses(spark, source_dir, "artist_responses"))
+    wh.origins = wh.write_output("artist_origins", lambda path: write_json_lines(found, path), ".jsonl")
     wh.build_matched()
     return wh.read_matched()
 
@@ -273,13 +288,14 @@ def enrich_tracks_from_responses(spark: SparkSession, source_dir: str) -> DataFr
 def load_origin_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the usable lines of a delivered lookup as the origin lookup, the broken ones aside; return the former."""
     wh = _run(spark, source_dir)
-    parsed = wh.path("lookups", "origin_lines")
-    write_parquet(responses.origin_lines(spark.read.parquet(table_path(source_dir, "origin_lines"))), parsed)
+    parsed = wh.path("origin_lines")
+    write_parquet(responses.origin_lines(read_lines(spark, table_path(source_dir, "origin_lines"))), parsed)
     lines = spark.read.parquet(parsed)
     log.info("origin lines: %s", {r["state"]: r["count"] for r in lines.groupBy("state").count().collect()})
-    path = wh.path("lookups", "artist_origins.jsonl")
-    write_json_lines(lines.where("state = 'usable'").select(*schemas.ARTIST_ORIGINS.fieldNames()), path)
-    write_parquet(lines.where("state = 'rejected'").select("line"), wh.path("quarantine", "origin_lines"))
+    usable = lines.where("state = 'usable'").select(*schemas.ARTIST_ORIGINS.fieldNames())
+    rejected = lines.where("state = 'rejected'").select("line")
+    wh.write_output("rejected_origin_lines", lambda path: write_parquet(rejected, path))
+    path = wh.write_output("artist_origins", lambda path: write_json_lines(usable, path), ".jsonl")
     return spark.read.schema(schemas.ARTIST_ORIGINS).json(path)
 
 
@@ -303,10 +319,9 @@ AUDIO_FEATURES_SCHEMA = (
 def flatten_feature_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the audio-feature lookup file from landed responses; return what reads back."""
     wh = _run(spark, source_dir)
-    path = wh.path("lookups", "audio_features")
     hits = responses.track_search_hits(_responses(spark, source_dir, "track_responses"))
     flat = responses.flatten_feature_responses(hits, _responses(spark, source_dir, "feature_responses"))
-    write_json_lines(flat, path)
+    path = wh.write_output("audio_features", lambda path: write_json_lines(flat, path), ".jsonl")
     return spark.read.schema(AUDIO_FEATURES_SCHEMA).json(path)
 
 

@@ -54,11 +54,12 @@ def silver_quality_report(matched: DataFrame) -> DataFrame:
         F.count_if(popularity_violation()).alias("popularity_violations"),
         F.count_if(any_unit_violation()).alias("unit_violations"),
         F.count_if(F.col("country").isNotNull()).alias("with_country"),
-        F.count_distinct("genre").alias("distinct_genres"),
         F.min("year").alias("min_year"),
         F.max("year").alias("max_year"),
         F.count_if(contract_fail).alias("contract_failures"),
     )
+    # A second distinct count in the same aggregate would make Spark copy every row for each of them.
+    report = report.crossJoin(matched.agg(F.count_distinct("genre").alias("distinct_genres")))
     pct = F.coalesce(F.try_divide(F.col("with_country") * 100.0, F.col("total_rows")), F.lit(0.0))
     passed = (F.col("null_track_id") == 0) & (F.col("duplicate_ids") == 0)
     return report.select(

@@ -40,6 +40,7 @@ from cadenza.workspace import (
     publish_folder,
     remove_own_folder,
     source_fingerprint,
+    write_version,
 )
 
 log = logging.getLogger(__name__)
@@ -117,6 +118,8 @@ class Warehouse:
     upstream: "Warehouse | None" = None
     # The version of the gold tables to read or write; by default the last one published.
     gold_folder: str | None = None
+    # Where worklists, lookup files and exports go, each in a folder of its own; by default below the root.
+    outputs: str | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, snapshot_date: object = None, **kwargs) -> "Warehouse":
@@ -149,11 +152,14 @@ class Warehouse:
 
         It writes only its own folder. Layers it has not stored itself are
         read from the shared warehouse of the same inputs, so a stage can run
-        alone from the stored output of the stage before it.
+        alone from the stored output of the stage before it. What other programs
+        read (worklists, lookup files) goes to one fixed folder for each ``source_dir``.
         """
         shared = cls.for_source(spark, source_dir)
         root = f"{checkpoint_root(spark)}/cadenza-runs/{uuid.uuid4().hex}"
-        return replace(shared, root=root, staged=False, upstream=shared, **kwargs)
+        source = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+        outputs = f"{checkpoint_root(spark)}/cadenza-outputs/{source}"
+        return replace(shared, root=root, staged=False, upstream=shared, outputs=outputs, **kwargs)
 
     # Paths ---------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -202,6 +208,15 @@ class Warehouse:
     def report_path(self, name: str) -> str:
         return self.path("reports", name)
 
+    # Files for other programs ---------------------------------------------
+    def output_folder(self, name: str) -> str:
+        """The fixed folder of an output; its newest version is the current one."""
+        return f"{self.outputs or self.path('outputs')}/{name}"
+
+    def write_output(self, name: str, write: Callable[[str], None], suffix: str = "") -> str:
+        """Replace an output by what ``write`` writes; return the path of the new version."""
+        return write_version(self.spark, self.output_folder(name), write, suffix)
+
     # Reading stored layers ------------------------------------------------
     def _stored(self, path: str) -> bool:
         return is_complete(self.spark, path)

@@ -96,8 +96,23 @@ def read_artist_origins(spark: SparkSession, path: str | None) -> DataFrame:
     return read_optional(spark, path, schemas.ARTIST_ORIGINS)
 
 
+def _allow_repeated_names(spark: SparkSession) -> None:
+    """Let this session parse JSON objects in which a name repeats; they are valid, and the last value counts.
+
+    Spark reads the setting when a query runs, so it stays on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered JSON Lines, kept as one text each in column ``line``."""
+    _allow_repeated_names(spark)
+    return spark.read.schema("line string").parquet(path)
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """A log of landed web-service responses: request_key, fetched_at, status, body."""
+    _allow_repeated_names(spark)
     if _format_of(path) == "json":
         return spark.read.schema(schemas.RESPONSES).json(path)
     return spark.read.schema(schemas.RESPONSES).parquet(path)

@@ -12,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 from urllib.parse import urlparse
@@ -114,6 +115,30 @@ def publish_folder(spark: SparkSession, staged: str, final: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest version in a folder that :func:`write_version` fills; None before the first."""
+    versions = [n for n in folder_names(spark, folder) if n.startswith("v")]
+    return f"{folder}/{versions[-1]}" if versions else None
+
+
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], None], suffix: str = "") -> str:
+    """Store what ``write`` writes to the path it is given as the newest version in ``folder``; return its path.
+
+    A version appears whole, by one rename, and replaces the one before for all who read the newest.
+    Earlier versions stay for those who have started to read them.
+    """
+    staged = f"{folder}/unfinished-{uuid.uuid4().hex}"
+    write(staged)
+    while True:
+        last = newest_version(spark, folder)
+        number = int(last.rsplit("/", 1)[1][1:9]) + 1 if last else 1
+        path = f"{folder}/v{number:08d}{suffix}"
+        if publish_folder(spark, staged, path):
+            return path
+        if not path_exists(spark, path):
+            raise OSError(f"cannot move {staged} to {path}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging copy that lost a race)."""
     local = _local_path(path)
