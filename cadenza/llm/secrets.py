@@ -42,6 +42,8 @@ CANDIDATE = (
 #: Characters before a candidate that count as its neighbourhood.
 REACH = 32
 REDACTED = "[SECRET]"
+#: Set around each candidate to cut the text at both its ends: a control character that texts hardly ever hold.
+_MARK = r"\u0002"
 
 _WORDS = (
     "account|address|admin|archive|build|change|environ|getenv|null|none|optional|process|required|string|undefined|value|client|code|commit|config|data|date|default|demo|document|download|"
@@ -184,12 +186,18 @@ def scan(column: str, forest: str) -> Column:
     ``before`` is the text since the last candidate. The last entry has the text after all
     candidates and nothing else, so the entries hold the whole text. A null text counts as
     empty. A candidate is a secret if its score is at least 0.5.
+
+    Candidates are searched once and marked. Only a text that holds the mark itself is searched twice,
+    for the candidates and for what lies between them.
     """
     text = f"coalesce(`{column}`, '')"
+    parts = f"split(regexp_replace({text}, r'{CANDIDATE}', '{_MARK}$0{_MARK}'), '{_MARK}', -1)"
     numbers = ", ".join(f"'f{i}', cast({sql} as double)" for i, sql in enumerate(FEATURES.values()))
     return F.expr(
         f"""transform(
-            array(struct(split({text}, r'{CANDIDATE}', -1) as before, regexp_extract_all({text}, r'{CANDIDATE}', 0) as found)),
+            if(contains({text}, '{_MARK}'),
+                array(struct(split({text}, r'{CANDIDATE}', -1) as before, regexp_extract_all({text}, r'{CANDIDATE}', 0) as found)),
+                transform(array({parts}), p -> struct(filter(p, (x, i) -> i % 2 = 0) as before, filter(p, (x, i) -> i % 2 = 1) as found))),
             s -> cast(arrays_zip(s.before, s.found, transform(
                 zip_with(transform(s.before, x -> right(x, {REACH})), s.found, (b, c) -> if(c is null, null, named_struct({numbers}))),
                 f -> if(f is null, null, {forest})))
