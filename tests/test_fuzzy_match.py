@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
-from cadenza import jobs
+from cadenza import jobs, schemas
 from cadenza.operators.fuzzy import similar_texts
+from cadenza.plans.fuzzy_match import fuzzy_artist_match
 from tests.builders import plain_name_key
 
 
@@ -64,3 +66,20 @@ def test_fuzzy_match_equals_all_pairs(spark, data_root):
             expected[t.track_id] = min(found)[2]
     got = {r.track_id: r.recording_id for r in jobs.fuzzy_artist_match(spark, folder).collect()}
     assert got == expected and expected
+
+
+def test_titles_are_compared_for_similar_artists_only(spark):
+    """Thousands of long titles that are almost equal, each by another artist; comparing all of them takes many minutes."""
+    n = 8000
+    name = "translate(sha2(cast({} as string), 256), '0123456789', 'ghijklmnop')"
+    title = "concat('A very long title, remastered and extended for the anniversary edition ', id % 10)"
+    tracks = spark.range(n).selectExpr(
+        "cast(id as string) track_id", f"{name.format('id')} artist_name", f"{title} track_name", "200000 duration_ms",
+        f"'{schemas.NO_MATCH}' match_method")
+    recordings = spark.range(n).selectExpr(
+        "cast(id as string) recording_id", f"{name.format(f'if(id < 50, id, id + {n})')} artist_name", f"{title} title",
+        "201000D duration_ms", "'DE' country", "cast(null as string) area", "'m' mb_artist_mbid")
+    start = time.monotonic()
+    got = {(r.track_id, r.recording_id) for r in fuzzy_artist_match(tracks, recordings).collect()}
+    assert got == {(str(i), str(i)) for i in range(50)}
+    assert time.monotonic() - start < 60
