@@ -6,6 +6,8 @@ import datetime
 import os
 
 from cadenza import jobs
+from cadenza.plans import silver
+from cadenza.sources import sinks
 from cadenza.sources.sinks import write_parquet
 from tests.builders import origin_rows, raw_lines
 
@@ -47,3 +49,20 @@ def test_chosen_features_of_the_yearly_means(spark, scratch):
     folder = source(spark, f"{scratch}/a", ["x"])
     assert jobs.yearly_feature_means(spark, folder, features=["tempo"]).columns == ["year", "tempo"]
     assert [r["feature"] for r in jobs.yearly_feature_means_long(spark, folder, features=["tempo"]).collect()] == ["tempo"]
+
+
+def test_folders_are_written_in_files_that_readers_can_share_out(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    sinks.write_parquet(spark.range(100).selectExpr("id", "id % 2 part").coalesce(1), scratch, ["part"])
+    stored = spark.read.parquet(scratch)
+    assert stored.count() == 100 and len(stored.inputFiles()) == 10
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_artist_keys_are_made_after_lines_are_chosen(spark):
+    bronze = raw_lines(spark, [{"track_id": "a", "artist_name": "One", "year": "1999"}] * 2)
+    tracks = silver.clean_tracks(bronze)
+    plan = tracks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("translate(") < plan.index("Window")
+    assert [(r.artist_key, r.decade) for r in tracks.collect()] == [("one", 1990)]
