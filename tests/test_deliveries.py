@@ -113,6 +113,19 @@ def test_similar_tracks_against_all_distances(spark, data_root):
     check_similar(points, rows, 10)
 
 
+def test_only_cells_within_the_ball_are_searched():
+    points = np.random.default_rng(5).normal(size=(4000, 6))
+    tree = similar.median_cuts(points, 20)
+    own = np.array([c for c, in similar.cells_within(tree, points, np.zeros(len(points)))])
+    some, reach = points[:60], np.full(60, 1.2)
+    apart = np.sqrt(((some[:, None] - points) ** 2).sum(axis=2))
+    found = similar.cells_within(tree, some, reach)
+    for cells, distances in zip(found, apart):
+        assert set(own[distances < 1.2]) <= set(cells) and len(cells) == len(set(cells))
+    cube = [len(set(own[(np.abs(points - p) < 1.2).all(axis=1)])) for p in some]
+    assert sum(map(len, found)) < 1.2 * sum(cube)
+
+
 def test_similar_tracks_with_equal_features(spark):
     same = [(f"a{i:02}", 0.5, 0.5, 0.5, 0.5, -5.0, 120.0) for i in range(30)]
     other = [("b", 0.1, 0.5, 0.5, 0.5, -5.0, 120.0), ("c", None, 0.5, 0.5, 0.5, -5.0, 120.0)]
